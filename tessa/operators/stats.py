@@ -164,16 +164,16 @@ def dense_index(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str
     checkpoint_dir(df.sparkSession)
     by = list(by)
     placed = (df.orderBy(*by, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_di_pid", F.spark_partition_id())
+              .withColumn("_di_row", F.monotonically_increasing_id())
               .checkpoint())
-    firsts = placed.groupBy(*by, "_pid").agg(F.count("*").alias("_cnt"), F.min("_row").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.select(*by, "_pid", "_first",
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    return (placed.join(offsets, on=[*by, "_pid"])
-            .withColumn(out, F.col("_off") + F.col("_row") - F.col("_first"))
-            .drop("_pid", "_row", "_first", "_off"))
+    firsts = placed.groupBy(*by, "_di_pid").agg(F.count("*").alias("_di_cnt"), F.min("_di_row").alias("_di_first"))
+    before = Window.partitionBy(*by).orderBy("_di_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(*by, "_di_pid", "_di_first",
+                            F.coalesce(F.sum("_di_cnt").over(before), F.lit(0)).alias("_di_off"))
+    return (placed.join(offsets, on=[*by, "_di_pid"])
+            .withColumn(out, F.col("_di_off") + F.col("_di_row") - F.col("_di_first"))
+            .drop("_di_pid", "_di_row", "_di_first", "_di_off"))
 
 
 def percentile_cut(n: int, share: float) -> int:
