@@ -22,12 +22,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessa.session import checkpoint_dir
+from tessa.session import materialize
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return materialize(df)
+
+
+def node_index(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Dense long id per (graph, node), ascending in (graph, node text) order: ``(*by, node, _id)``.
+
+    Traversals join and aggregate on these longs instead of text ids; because the order
+    follows the text order within each graph, the smallest id is the smallest node.
+    """
+    from tessa.operators.stats import dense_index
+    return _keep(dense_index(nodes.select(*by, "node"), [], [*by, "node"], "_id"))
+
+
+def id_adjacency(edges: DataFrame, index: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both directions of the non-loop edges as ``(src, dst)`` long ids."""
+    ia = index.select(*by, F.col("node").alias("a"), F.col("_id").alias("_ia"))
+    ib = index.select(*by, F.col("node").alias("b"), F.col("_id").alias("_ib"))
+    e = edges.filter(F.col("a") != F.col("b")).join(ia, [*by, "a"]).join(ib, [*by, "b"])
+    return _keep(e.select(F.col("_ia").alias("src"), F.col("_ib").alias("dst"))
+                 .unionAll(e.select(F.col("_ib").alias("src"), F.col("_ia").alias("dst"))))
 
 
 def build_graph(pairs: DataFrame, src: str = "src", dst: str = "dst", by: Sequence[str] = ()) -> DataFrame:
@@ -61,27 +79,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] =
                          max_rounds: int = 200) -> DataFrame:
     """Component of each node, labelled by its smallest reachable node id: ``(*by, node, component)``.
 
-    Each round takes the smallest label among a node and its neighbours, then jumps to the
-    label of that label; labels never leave the component and the loop stops when no
-    label changes.
+    Works on dense long ids. Each round takes the smallest label among a node and its
+    neighbours, then jumps to the label of that label; labels never leave the component,
+    and the loop stops when no label changes (usually a few rounds, as jumps shortcut
+    long chains).
     """
     by = list(by)
-    adj = _keep(adjacency(edges, by))
-    labels = _keep(nodes.select(*by, "node", F.col("node").alias("component")))
+    index = node_index(nodes, by)
+    adj = id_adjacency(edges, index, by)
+    labels = _keep(index.select(F.col("_id").alias("v"), F.col("_id").alias("c")))
     for _ in range(max_rounds):
-        nb = (adj.join(labels.withColumnRenamed("node", "dst"), [*by, "dst"])
-              .groupBy(*by, "src").agg(F.min("component").alias("_m")))
-        step = (labels.join(nb.withColumnRenamed("src", "node"), [*by, "node"], "left")
-                .select(*by, "node", F.least("component", F.coalesce("_m", "component")).alias("component")))
-        target = step.select(*by, F.col("node").alias("component"), F.col("component").alias("_jump"))
-        jumped = (step.join(target, [*by, "component"], "left")
-                  .select(*by, "node", F.least("component", F.coalesce("_jump", "component")).alias("component")))
-        jumped = _keep(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("component", "_old"), [*by, "node"])
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = jumped
+        nb = (adj.join(labels.withColumnRenamed("v", "dst"), ["dst"])
+              .groupBy(F.col("src").alias("v")).agg(F.min("c").alias("_m")))
+        step = (labels.join(nb, ["v"], "left")
+                .select("v", F.least("c", F.coalesce("_m", "c")).alias("c")))
+        target = step.select(F.col("v").alias("c"), F.col("c").alias("_j"))
+        jumped = _keep(step.join(target, ["c"], "left")
+                       .select("v", F.least("c", F.coalesce("_j", "c")).alias("c")))
+        changed = (jumped.join(labels.withColumnRenamed("c", "_old"), ["v"])
+                   .filter(F.col("c") != F.col("_old")).limit(1).count())
+        labels = jumped.select("v", "c")
         if changed == 0:
-            return labels
+            names = index.select(F.col("_id").alias("c"), F.col("node").alias("component"))
+            return (labels.join(index.withColumnRenamed("_id", "v"), ["v"]).join(names, ["c"])
+                    .select(*by, "node", "component"))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
@@ -99,75 +120,86 @@ class PathStats:
 
 
 def shortest_paths(nodes: DataFrame, edges: DataFrame, sources: DataFrame, by: Sequence[str] = (),
-                   dependencies: bool = True, batch_size: int = 2000, max_levels: int = 10_000) -> PathStats:
+                   dependencies: bool = True, edge_values: bool = False, batch_size: int = 2000,
+                   max_levels: int = 10_000) -> PathStats:
     """Breadth-first search with path counts from every source, optionally with Brandes' pass.
 
-    ``sources`` is ``(*by, s)``. Sources are split into batches of about ``batch_size``
-    by hash, so the search state (one row per source and reached node) stays bounded.
-    In an undirected graph the neighbours of level d lie in levels d-1, d and d+1, so a
-    new level is the expansion of the current one minus the two latest levels; the
-    full visited set is never joined.
+    ``sources`` is ``(*by, s)``. Node ids become dense longs first. Sources are split into
+    batches of about ``batch_size`` by hash, so the search state (one row per source and
+    reached node) stays bounded. In an undirected graph the neighbours of level d lie in
+    levels d-1, d and d+1, so a new level is the expansion of the current one, unioned
+    with the two latest levels and aggregated once: pairs already seen drop out, and the
+    full visited set is never joined. The backward pass sums each level's dependencies
+    per (source, node) the same way; per-edge values, which need the parent's path count
+    next to the child's, are computed only when ``edge_values`` is set.
     """
     by = list(by)
-    spark = nodes.sparkSession
-    adj = _keep(adjacency(edges, by))
-    sources = sources.select(*by, "s")
-    total = sources.count()
+    index = node_index(nodes, by)
+    adj = id_adjacency(edges, index, by)
+    src_ids = _keep(sources.select(*by, F.col("s").alias("node")).join(index, [*by, "node"])
+                    .select(F.col("_id").alias("s")))
+    total = src_ids.count()
     batches = max(1, math.ceil(total / batch_size))
     per_source, node_parts, edge_parts = [], [], []
     for batch in range(batches):
-        chosen = sources if batches == 1 else sources.filter(
-            F.pmod(F.xxhash64(*[F.col(c) for c in by], F.col("s")), F.lit(batches)) == batch)
-        levels = [_keep(chosen.select(*by, "s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))]
+        chosen = src_ids if batches == 1 else src_ids.filter(F.pmod(F.col("s"), F.lit(batches)) == batch)
+        levels = [_keep(chosen.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))]
         prev = None
         for _ in range(max_levels):
             cur = levels[-1]
-            cand = (cur.join(adj.withColumnRenamed("src", "v"), [*by, "v"])
-                    .groupBy(*by, "s", F.col("dst").alias("v")).agg(F.sum("sigma").alias("sigma")))
-            new = cand.join(cur.select(*by, "s", "v"), [*by, "s", "v"], "left_anti")
+            reach = (cur.join(adj.withColumnRenamed("src", "v"), ["v"])
+                     .select("s", F.col("dst").alias("v"), "sigma", F.lit(False).alias("_seen")))
+            seen = cur.select("s", "v", F.lit(0.0).alias("sigma"), F.lit(True).alias("_seen"))
             if prev is not None:
-                new = new.join(prev.select(*by, "s", "v"), [*by, "s", "v"], "left_anti")
-            new = _keep(new)
+                seen = seen.unionAll(prev.select("s", "v", F.lit(0.0).alias("sigma"), F.lit(True).alias("_seen")))
+            new = _keep(reach.unionAll(seen).groupBy("s", "v")
+                        .agg(F.sum("sigma").alias("sigma"), F.max("_seen").alias("_old"))
+                        .filter(~F.col("_old")).drop("_old"))
             if new.isEmpty():
                 break
             prev = cur
             levels.append(new)
-        hops = [lv.groupBy(*by, "s").agg(F.count("*").alias("_n")).withColumn("_d", F.lit(d))
+        hops = [lv.groupBy("s").agg(F.count("*").alias("_n")).withColumn("_d", F.lit(d))
                 for d, lv in enumerate(levels) if d > 0]
         if hops:
-            per = hops[0]
-            for h in hops[1:]:
-                per = per.unionAll(h)
-            per_source.append(_keep(per.groupBy(*by, "s").agg(
+            per_source.append(_keep(_union(hops).groupBy("s").agg(
                 F.sum("_n").alias("reached"), F.sum(F.col("_n") * F.col("_d")).alias("total_hops"))))
         if dependencies and len(levels) > 1:
             delta = levels[-1].withColumn("delta", F.lit(0.0))
             for d in range(len(levels) - 2, -1, -1):
-                child = delta.select(*by, "s", F.col("v").alias("w"), F.col("sigma").alias("_sw"),
-                                     F.col("delta").alias("_dw"))
                 parent = levels[d]
-                links = (parent.join(adj.withColumnRenamed("src", "v").withColumnRenamed("dst", "w"), [*by, "v"])
-                         .join(child, [*by, "s", "w"])
-                         .select(*by, "s", "v", "w",
-                                 (F.col("sigma") / F.col("_sw") * (1.0 + F.col("_dw"))).alias("c")))
-                links = _keep(links)
-                edge_parts.append(_keep(links.groupBy(*by, F.least("v", "w").alias("a"),
-                                                      F.greatest("v", "w").alias("b"))
-                                        .agg(F.sum("c").alias("dependency"))))
-                dv = links.groupBy(*by, "s", "v").agg(F.sum("c").alias("delta"))
-                delta = _keep(parent.join(dv, [*by, "s", "v"], "left").fillna(0.0, ["delta"]))
+                back = (delta.select("s", F.col("v").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("_q"))
+                        .join(adj.withColumnRenamed("src", "w").withColumnRenamed("dst", "v"), ["w"]))
+                if edge_values:
+                    links = _keep(back.join(parent, ["s", "v"]).select(
+                        "v", "w", (F.col("sigma") * F.col("_q")).alias("c")))
+                    edge_parts.append(_keep(links.groupBy(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b"))
+                                            .agg(F.sum("c").alias("dependency"))))
+                marks = parent.select("s", "v", "sigma", F.lit(0.0).alias("_q"))
+                summed = (back.select("s", "v", F.lit(None).cast("double").alias("sigma"), "_q")
+                          .unionAll(marks).groupBy("s", "v")
+                          .agg(F.max("sigma").alias("sigma"), F.sum("_q").alias("_q"))
+                          .filter(F.col("sigma").isNotNull()))
+                delta = _keep(summed.select("s", "v", "sigma", (F.col("sigma") * F.col("_q")).alias("delta")))
                 if d > 0:
-                    node_parts.append(_keep(delta.groupBy(*by, F.col("v").alias("node"))
-                                            .agg(F.sum("delta").alias("dependency"))))
-    empty_src = spark.createDataFrame([], sources.schema).select(
-        *by, "s", F.lit(0).cast("long").alias("reached"), F.lit(0).cast("long").alias("total_hops"))
-    per = _union(per_source) if per_source else empty_src
+                    node_parts.append(_keep(delta.groupBy("v").agg(F.sum("delta").alias("dependency"))))
+    names = index.select(*by, "node", F.col("_id").alias("_k"))
+    if per_source:
+        per = (_union(per_source).join(names.withColumnRenamed("_k", "s"), ["s"])
+               .select(*by, F.col("node").alias("s"), "reached", "total_hops"))
+    else:
+        per = names.limit(0).select(*by, F.col("node").alias("s"), F.lit(0).cast("long").alias("reached"),
+                                    F.lit(0).cast("long").alias("total_hops"))
     node_dep = edge_dep = None
-    if dependencies:
-        node_dep = (_union(node_parts).groupBy(*by, "node").agg(F.sum("dependency").alias("dependency"))
-                    if node_parts else None)
-        edge_dep = (_union(edge_parts).groupBy(*by, "a", "b").agg(F.sum("dependency").alias("dependency"))
-                    if edge_parts else None)
+    if dependencies and node_parts:
+        node_dep = (_union(node_parts).groupBy("v").agg(F.sum("dependency").alias("dependency"))
+                    .join(names.withColumnRenamed("_k", "v"), ["v"]).select(*by, "node", "dependency"))
+    if dependencies and edge_parts:
+        na = index.select(*by, F.col("node").alias("a"), F.col("_id").alias("_ia"))
+        nb = index.select(F.col("node").alias("b"), F.col("_id").alias("_ib"))
+        edge_dep = (_union(edge_parts).groupBy("a", "b").agg(F.sum("dependency").alias("dependency"))
+                    .withColumnRenamed("a", "_ia").withColumnRenamed("b", "_ib")
+                    .join(na, ["_ia"]).join(nb, ["_ib"]).select(*by, "a", "b", "dependency"))
     return PathStats(per, node_dep, edge_dep)
 
 
@@ -222,7 +254,8 @@ def edge_betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
                      batch_size: int = 2000) -> DataFrame:
     """Normalised edge betweenness ``(*by, a, b, betweenness)``, divided by n(n-1); self-loops 0."""
     by = list(by)
-    stats = shortest_paths(nodes, edges, all_sources(nodes, by), by, dependencies=True, batch_size=batch_size)
+    stats = shortest_paths(nodes, edges, all_sources(nodes, by), by, dependencies=True,
+                           edge_values=True, batch_size=batch_size)
     base = edges.select(*by, "a", "b")
     if stats.edge_dependency is not None:
         base = base.join(stats.edge_dependency, [*by, "a", "b"], "left")
@@ -309,7 +342,8 @@ def divisive_partitions(nodes: DataFrame, edges: DataFrame, k_max: int,
 
 
 def _edge_dependencies(nodes: DataFrame, edges: DataFrame, batch_size: int) -> DataFrame:
-    stats = shortest_paths(nodes, edges, all_sources(nodes), dependencies=True, batch_size=batch_size)
+    stats = shortest_paths(nodes, edges, all_sources(nodes), dependencies=True, edge_values=True,
+                           batch_size=batch_size)
     base = edges.select("a", "b")
     if stats.edge_dependency is not None:
         base = base.join(stats.edge_dependency, ["a", "b"], "left")

@@ -154,19 +154,17 @@ def bootstrap_interval(df: DataFrame, value: str, by: Sequence[str] = (), n_resa
 def dense_index(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
     """Number the rows of each group 0, 1, ... in ``order`` without a per-group window.
 
-    The rows are sorted by a distributed range sort and checkpointed, so the placement of
+    The rows are sorted by a distributed range sort and written out, so the placement of
     each row is fixed. A row's index is the number of rows of its group in earlier
     partitions (prefix sums over a table of one row per group and partition) plus its
     position in its own partition. Rows equal in ``by`` and ``order`` are interchangeable.
     """
-    from tessa.session import checkpoint_dir
+    from tessa.session import materialize
 
-    checkpoint_dir(df.sparkSession)
     by = list(by)
-    placed = (df.orderBy(*by, *order)
-              .withColumn("_di_pid", F.spark_partition_id())
-              .withColumn("_di_row", F.monotonically_increasing_id())
-              .checkpoint())
+    placed = materialize(df.orderBy(*by, *order)
+                         .withColumn("_di_pid", F.spark_partition_id())
+                         .withColumn("_di_row", F.monotonically_increasing_id()))
     firsts = placed.groupBy(*by, "_di_pid").agg(F.count("*").alias("_di_cnt"), F.min("_di_row").alias("_di_first"))
     before = Window.partitionBy(*by).orderBy("_di_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = firsts.select(*by, "_di_pid", "_di_first",

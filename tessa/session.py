@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8, app: str = "tessa",
@@ -51,3 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """Folder for a written table of this session, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but runs the plan once, and the files outlive any
+    executor, so a lost executor never forces an earlier round to be recomputed.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tessa-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
