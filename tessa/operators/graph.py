@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessa.operators.paths_local import EDGE_DEP, LOCAL_EDGE_LIMIT, NODE_DEP, PER_SOURCE, local_search
 from tessa.session import materialize
 
 
@@ -139,8 +140,22 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, sources: DataFrame, by: S
     src_ids = _keep(sources.select(*by, F.col("s").alias("node")).join(index, [*by, "node"])
                     .select(F.col("_id").alias("s")))
     total = src_ids.count()
-    batches = max(1, math.ceil(total / batch_size))
     per_source, node_parts, edge_parts = [], [], []
+    if total and adj.count() <= LOCAL_EDGE_LIMIT:
+        chunks = max(1, min(total, 4 * src_ids.sparkSession.sparkContext.defaultParallelism))
+        res = _keep(local_search(adj, src_ids, dependencies, edge_values, chunks))
+        per_source.append(res.filter(F.col("kind") == PER_SOURCE).select(
+            F.col("a").alias("s"), F.col("x").cast("long").alias("reached"),
+            F.col("y").cast("long").alias("total_hops")))
+        if dependencies:
+            node_parts.append(res.filter(F.col("kind") == NODE_DEP).select(
+                F.col("a").alias("v"), F.col("x").alias("dependency")))
+        if edge_values:
+            edge_parts.append(res.filter(F.col("kind") == EDGE_DEP).select(
+                "a", "b", F.col("x").alias("dependency")))
+        batches = 0
+    else:
+        batches = max(1, math.ceil(total / batch_size))
     for batch in range(batches):
         chosen = src_ids if batches == 1 else src_ids.filter(F.pmod(F.col("s"), F.lit(batches)) == batch)
         levels = [_keep(chosen.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))]

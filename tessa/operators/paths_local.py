@@ -1,0 +1,121 @@
+"""Shortest-path searches with the adjacency held by each task, for graphs of bounded size.
+
+When the directed adjacency of a graph (or of a batch of replicate graphs) has at most
+``LOCAL_EDGE_LIMIT`` rows, every task loads it from the materialised table in the shared
+checkpoint folder (about 16 bytes per edge) and runs breadth-first searches with path
+counts and Brandes' (2001) backward pass for its chunk of sources, vectorised with NumPy
+level by level. Sources are spread over tasks by hash, so the work parallelises like a map
+over sources, and results are summed by Spark. Larger graphs use the level-synchronous
+join search in ``tessa.operators.graph``.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOCAL_EDGE_LIMIT = 20_000_000
+
+RESULT_SCHEMA = "kind int, a long, b long, x double, y double"
+PER_SOURCE, NODE_DEP, EDGE_DEP = 0, 1, 2
+
+
+def _load_csr(files: list[str]):
+    table = pq.ParquetDataset([f.replace("file:", "", 1) if f.startswith("file:") else f for f in files]).read(
+        columns=["src", "dst"])
+    src = table.column("src").to_numpy()
+    dst = table.column("dst").to_numpy()
+    n = int(max(src.max(initial=-1), dst.max(initial=-1))) + 1
+    order = np.argsort(src, kind="stable")
+    src, dst = src[order], dst[order]
+    indptr = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(indptr, src + 1, 1)
+    return np.cumsum(indptr), dst.astype(np.int64), n
+
+
+def _expand(indptr, indices, frontier):
+    starts, ends = indptr[frontier], indptr[frontier + 1]
+    counts = ends - starts
+    total = int(counts.sum())
+    if total == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    parent = np.repeat(frontier, counts)
+    pos = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(total)
+    return parent, indices[pos], pos
+
+
+def search_chunk(indptr, indices, n: int, sources, dependencies: bool, edge_values: bool):
+    """Per-source reach and hop sums, and summed node and edge dependencies, for ``sources``."""
+    node_dep = np.zeros(n) if dependencies else None
+    edge_dep = np.zeros(len(indices)) if edge_values else None
+    reached, hops = [], []
+    dist = np.full(n, -1, dtype=np.int64)
+    sigma = np.zeros(n)
+    for s in sources:
+        dist[s], sigma[s] = 0, 1.0
+        levels = [np.array([s], dtype=np.int64)]
+        d = 0
+        while True:
+            parent, child, _ = _expand(indptr, indices, levels[-1])
+            if child.size == 0:
+                break
+            fresh = dist[child] == -1
+            new_nodes = np.unique(child[fresh])
+            if new_nodes.size == 0:
+                break
+            dist[new_nodes] = d + 1
+            step = dist[child] == d + 1
+            sigma += np.bincount(child[step], weights=sigma[parent[step]], minlength=n)
+            levels.append(new_nodes)
+            d += 1
+        visited = np.concatenate(levels)
+        reached.append(visited.size - 1)
+        hops.append(int(sum(i * lv.size for i, lv in enumerate(levels))))
+        if dependencies:
+            delta = np.zeros(n)
+            for lv in range(len(levels) - 1, 0, -1):
+                child_nodes = levels[lv]
+                w, v, pos = _expand(indptr, indices, child_nodes)
+                up = dist[v] == lv - 1
+                w, v, pos = w[up], v[up], pos[up]
+                c = sigma[v] / sigma[w] * (1.0 + delta[w])
+                delta += np.bincount(v, weights=c, minlength=n)
+                if edge_values:
+                    edge_dep[pos] += c
+            delta[s] = 0.0
+            node_dep += delta
+        dist[visited] = -1
+        sigma[visited] = 0.0
+    return np.asarray(reached), np.asarray(hops), node_dep, edge_dep
+
+
+def local_search(adjacency: DataFrame, sources: DataFrame, dependencies: bool, edge_values: bool,
+                 chunks: int) -> DataFrame:
+    """Run ``search_chunk`` over source chunks: rows of ``RESULT_SCHEMA`` (see the kinds above)."""
+    files = adjacency.inputFiles()
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        indptr, indices, n = _load_csr(files)
+        src = pdf["s"].to_numpy(dtype=np.int64)
+        if src.size and int(src.max()) >= n:
+            indptr = np.concatenate([indptr, np.full(int(src.max()) + 1 - n, indptr[-1])])
+            n = int(src.max()) + 1
+        reached, hops, node_dep, edge_dep = search_chunk(indptr, indices, n, src, dependencies, edge_values)
+        parts = [pd.DataFrame({"kind": PER_SOURCE, "a": src, "b": -1, "x": reached.astype(float),
+                               "y": hops.astype(float)})]
+        if dependencies:
+            nz = np.nonzero(node_dep)[0]
+            parts.append(pd.DataFrame({"kind": NODE_DEP, "a": nz, "b": -1, "x": node_dep[nz], "y": 0.0}))
+        if edge_values:
+            rows = np.repeat(np.arange(n), np.diff(indptr))
+            nz = np.nonzero(edge_dep)[0]
+            lo, hi = np.minimum(rows[nz], indices[nz]), np.maximum(rows[nz], indices[nz])
+            parts.append(pd.DataFrame({"kind": EDGE_DEP, "a": lo, "b": hi, "x": edge_dep[nz], "y": 0.0}))
+        out = pd.concat(parts, ignore_index=True)
+        return out.astype({"kind": "int32", "a": "int64", "b": "int64", "x": "float64", "y": "float64"})
+
+    chunked = sources.select("s", F.pmod(F.xxhash64("s"), F.lit(chunks)).alias("_chunk"))
+    return chunked.groupBy("_chunk").applyInPandas(run, RESULT_SCHEMA)

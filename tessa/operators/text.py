@@ -149,7 +149,7 @@ def _postings(frame: pd.DataFrame, index: dict):
 
 
 def _block_top_k(k: int, digits: int, max_pairs: int = 5_000_000):
-    def score(key, queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+    def score(key: tuple, queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"film_id": pd.Series([], dtype="int64"), "neighbour_id": pd.Series([], dtype="int64"),
                               "similarity": pd.Series([], dtype="float64")})
         if queries.empty or cands.empty:
