@@ -5,7 +5,9 @@ When the directed adjacency of a graph (or of a batch of replicate graphs) has a
 checkpoint folder (about 16 bytes per edge) and runs breadth-first searches with path
 counts and Brandes' (2001) backward pass for its chunk of sources, vectorised with NumPy
 level by level. Sources are spread over tasks by hash, so the work parallelises like a map
-over sources, and results are summed by Spark. Larger graphs use the level-synchronous
+over sources, and results are summed by Spark. The chunks are placed with an explicit
+partition count: the input is a few bytes per source, and adaptive execution would
+otherwise merge the chunks into one task and serialise the searches. Larger graphs use the level-synchronous
 join search in ``tessa.operators.graph``.
 """
 
@@ -117,5 +119,6 @@ def local_search(adjacency: DataFrame, sources: DataFrame, dependencies: bool, e
         out = pd.concat(parts, ignore_index=True)
         return out.astype({"kind": "int32", "a": "int64", "b": "int64", "x": "float64", "y": "float64"})
 
-    chunked = sources.select("s", F.pmod(F.xxhash64("s"), F.lit(chunks)).alias("_chunk"))
+    chunked = (sources.select("s", F.pmod(F.xxhash64("s"), F.lit(chunks)).alias("_chunk"))
+               .repartition(chunks, "_chunk"))
     return chunked.groupBy("_chunk").applyInPandas(run, RESULT_SCHEMA)

@@ -191,7 +191,9 @@ def similar_documents(weights: DataFrame, id_col: str, k: int = 5, block_docs: i
     candidates per query. The per-block lists are then merged per query. No row-level pair
     is ever materialised as a Spark row, however common a term is, and each task holds two
     blocks, so memory per task is bounded by ``block_docs`` and the block vocabulary.
-    Ties are broken by the smaller id after rounding to ``digits`` decimals.
+    Ties are broken by the smaller id after rounding to ``digits`` decimals. Block pairs
+    are placed with an explicit partition count so that adaptive execution does not merge
+    these small-in-bytes, heavy-in-work groups into a few tasks.
     """
     vectors = _unit_vectors(weights, id_col).withColumnRenamed(id_col, "film_id")
     n = n_docs if n_docs is not None else vectors.count()
@@ -200,7 +202,9 @@ def similar_documents(weights: DataFrame, id_col: str, k: int = 5, block_docs: i
     all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = vectors.select(block.alias("qb"), F.explode(all_blocks).alias("cb"), "film_id", "terms", "unit")
     cands = vectors.select(F.explode(all_blocks).alias("qb"), block.alias("cb"), "film_id", "terms", "unit")
-    partial = (queries.groupBy("qb", "cb").cogroup(cands.groupBy("qb", "cb"))
+    pairs = blocks * blocks
+    partial = (queries.repartition(pairs, "qb", "cb").groupBy("qb", "cb")
+               .cogroup(cands.repartition(pairs, "qb", "cb").groupBy("qb", "cb"))
                .applyInPandas(_block_top_k(k, digits), SIMILAR_SCHEMA))
     w = Window.partitionBy("film_id").orderBy(F.col("similarity").desc_nulls_last(), F.col("neighbour_id"))
     return (partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
