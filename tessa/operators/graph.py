@@ -251,6 +251,12 @@ def betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
     by = list(by)
     src = sources if sources is not None else all_sources(nodes, by)
     stats = shortest_paths(nodes, edges, src, by, dependencies=True, batch_size=batch_size)
+    return betweenness_from(nodes, src, stats, by)
+
+
+def betweenness_from(nodes: DataFrame, src: DataFrame, stats: PathStats, by: Sequence[str] = ()) -> DataFrame:
+    """Node betweenness from the dependencies of a finished search from ``src``."""
+    by = list(by)
     n = nodes.groupBy(*by).agg(F.count("*").alias("_n"))
     k = src.groupBy(*by).agg(F.count("*").alias("_k"))
     base = nodes.select(*by, "node")
@@ -288,6 +294,12 @@ def average_path_length(nodes: DataFrame, edges: DataFrame, by: Sequence[str] =
     by = list(by)
     comps = components if components is not None else connected_components(nodes, edges, by)
     stats = shortest_paths(nodes, edges, all_sources(nodes, by), by, dependencies=False, batch_size=batch_size)
+    return path_lengths_from(comps, stats, by)
+
+
+def path_lengths_from(comps: DataFrame, stats: PathStats, by: Sequence[str] = ()) -> DataFrame:
+    """Per-component mean hops from the per-source sums of a search from every node."""
+    by = list(by)
     per = comps.join(stats.per_source.withColumnRenamed("s", "node"), [*by, "node"], "left")
     return (per.groupBy(*by, "component")
             .agg(F.count("*").alias("nodes"), F.sum(F.coalesce("total_hops", F.lit(0))).alias("_hops"))

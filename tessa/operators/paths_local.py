@@ -50,45 +50,55 @@ def _expand(indptr, indices, frontier):
 
 
 def search_chunk(indptr, indices, n: int, sources, dependencies: bool, edge_values: bool):
-    """Per-source reach and hop sums, and summed node and edge dependencies, for ``sources``."""
+    """Per-source reach and hop sums, and summed node and edge dependencies, for ``sources``.
+
+    Each level touches only the frontier's adjacency: new nodes are de-duplicated with a
+    stamp array instead of a sort, and path counts and dependencies are scattered with
+    ``np.add.at``, so a search costs time in proportion to the edges it reaches. The
+    forward pass keeps each level's shortest-path edges, which the backward pass walks
+    in reverse without expanding the adjacency again.
+    """
     node_dep = np.zeros(n) if dependencies else None
     edge_dep = np.zeros(len(indices)) if edge_values else None
     reached, hops = [], []
-    dist = np.full(n, -1, dtype=np.int64)
+    dist = np.full(n, -1, dtype=np.int32)
     sigma = np.zeros(n)
+    stamp = np.zeros(n, dtype=np.int64)
+    delta = np.zeros(n) if dependencies else None
     for s in sources:
         dist[s], sigma[s] = 0, 1.0
         levels = [np.array([s], dtype=np.int64)]
+        dag = []
         d = 0
         while True:
-            parent, child, _ = _expand(indptr, indices, levels[-1])
+            parent, child, pos = _expand(indptr, indices, levels[-1])
             if child.size == 0:
                 break
-            fresh = dist[child] == -1
-            new_nodes = np.unique(child[fresh])
-            if new_nodes.size == 0:
+            cand = child[dist[child] == -1]
+            if cand.size == 0:
                 break
+            order = np.arange(cand.size)
+            stamp[cand] = order
+            new_nodes = cand[stamp[cand] == order]
             dist[new_nodes] = d + 1
             step = dist[child] == d + 1
-            sigma += np.bincount(child[step], weights=sigma[parent[step]], minlength=n)
+            np.add.at(sigma, child[step], sigma[parent[step]])
+            if dependencies:
+                dag.append((parent[step], child[step], pos[step]))
             levels.append(new_nodes)
             d += 1
         visited = np.concatenate(levels)
         reached.append(visited.size - 1)
         hops.append(int(sum(i * lv.size for i, lv in enumerate(levels))))
         if dependencies:
-            delta = np.zeros(n)
-            for lv in range(len(levels) - 1, 0, -1):
-                child_nodes = levels[lv]
-                w, v, pos = _expand(indptr, indices, child_nodes)
-                up = dist[v] == lv - 1
-                w, v, pos = w[up], v[up], pos[up]
+            for v, w, pos in reversed(dag):
                 c = sigma[v] / sigma[w] * (1.0 + delta[w])
-                delta += np.bincount(v, weights=c, minlength=n)
+                np.add.at(delta, v, c)
                 if edge_values:
                     edge_dep[pos] += c
             delta[s] = 0.0
-            node_dep += delta
+            node_dep[visited] += delta[visited]
+            delta[visited] = 0.0
         dist[visited] = -1
         sigma[visited] = 0.0
     return np.asarray(reached), np.asarray(hops), node_dep, edge_dep

@@ -182,7 +182,8 @@ def _block_top_k(k: int, digits: int, max_pairs: int = 5_000_000):
 
 
 def similar_documents(weights: DataFrame, id_col: str, k: int = 5, block_docs: int = 2000,
-                      n_docs: int | None = None, digits: int = 12) -> DataFrame:
+                      n_docs: int | None = None, digits: int = 12,
+                      candidates: DataFrame | None = None) -> DataFrame:
     """Exact top-``k`` cosine neighbours of every document among documents sharing a term.
 
     A blocked sparse matrix product: documents are hashed into ``B`` blocks of about
@@ -194,15 +195,27 @@ def similar_documents(weights: DataFrame, id_col: str, k: int = 5, block_docs: i
     Ties are broken by the smaller id after rounding to ``digits`` decimals. Block pairs
     are placed with an explicit partition count so that adaptive execution does not merge
     these small-in-bytes, heavy-in-work groups into a few tasks.
+
+    With ``candidates`` (weights of another document set, same columns), the neighbours of
+    each document of ``weights`` are searched among the candidates instead; a candidate
+    with the query's own id is still skipped.
     """
     vectors = _unit_vectors(weights, id_col).withColumnRenamed(id_col, "film_id")
+    cand_vectors = vectors if candidates is None else \
+        _unit_vectors(candidates, id_col).withColumnRenamed(id_col, "film_id")
     n = n_docs if n_docs is not None else vectors.count()
-    blocks = max(1, math.ceil(n / block_docs))
-    block = F.pmod(F.xxhash64("film_id"), F.lit(blocks)).cast("int")
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = vectors.select(block.alias("qb"), F.explode(all_blocks).alias("cb"), "film_id", "terms", "unit")
-    cands = vectors.select(F.explode(all_blocks).alias("qb"), block.alias("cb"), "film_id", "terms", "unit")
-    pairs = blocks * blocks
+    n_c = n if candidates is None else cand_vectors.count()
+    q_blocks = max(1, math.ceil(n / block_docs))
+    c_blocks = max(1, math.ceil(n_c / block_docs))
+
+    def block(b):
+        return F.pmod(F.xxhash64("film_id"), F.lit(b)).cast("int")
+
+    queries = vectors.select(block(q_blocks).alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("cb"),
+                             "film_id", "terms", "unit")
+    cands = cand_vectors.select(F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
+                                block(c_blocks).alias("cb"), "film_id", "terms", "unit")
+    pairs = q_blocks * c_blocks
     partial = (queries.repartition(pairs, "qb", "cb").groupBy("qb", "cb")
                .cogroup(cands.repartition(pairs, "qb", "cb").groupBy("qb", "cb"))
                .applyInPandas(_block_top_k(k, digits), SIMILAR_SCHEMA))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessa.operators import classify as C
@@ -164,20 +164,19 @@ def title_year_histogram(spark: SparkSession, root: str, bins: int = 20, after:
 
 
 def genre_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Count and share of each raw genre and of each class."""
+    """Count and share of each raw genre and of each class.
+
+    The shares divide by a total over the grouped rows, one row per genre or class, so the
+    unpartitioned window runs over a few dozen rows, never over the corpus.
+    """
     films = distinct_films(spark, root)
     genres = films.select(clean_genre(F.col("genre")).alias("value")).filter(F.col("value").isNotNull())
     g = genres.groupBy("value").agg(F.count("*").alias("n"))
-    g_total = F.sum("n").over(_all())
     classes = labelled(films).groupBy(F.col("label_name").alias("value")).agg(F.count("*").alias("n"))
-    return (g.select(F.lit("genre").alias("level"), "value", "n", (F.col("n") / g_total).alias("share"))
+    whole = Window.partitionBy()
+    return (g.select(F.lit("genre").alias("level"), "value", "n", (F.col("n") / F.sum("n").over(whole)).alias("share"))
             .unionByName(classes.select(F.lit("class").alias("level"), "value", "n",
-                                        (F.col("n") / F.sum("n").over(_all())).alias("share"))))
-
-
-def _all():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(0))
+                                        (F.col("n") / F.sum("n").over(whole)).alias("share"))))
 
 
 def corpus_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +233,6 @@ def genre_rocchio_eval(spark: SparkSession, root: str, test_share: float = 0.2,
 
 def genre_capped_sample(spark: SparkSession, root: str, cap: int = 500) -> DataFrame:
     """Balanced sample: the ``cap`` smallest film ids of each class, with their rank."""
-    from pyspark.sql import Window
     w = Window.partitionBy("label").orderBy("film_id")
     docs = synopsis_labels(spark, root).select("film_id", "label")
     return (docs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= cap)
@@ -309,3 +307,53 @@ SELECT 'year' AS kind, year, count(*) AS n FROM y GROUP BY year
 UNION ALL
 SELECT 'bin', grid.bin, count(binned.bin) FROM grid LEFT JOIN binned ON grid.bin = binned.bin GROUP BY grid.bin
 """
+
+
+# ---- new texts against a fitted model ---------------------------------------------------
+
+def query_weights(corpus: Corpus, queries: DataFrame, id_col: str = "query_id", text: str = "text",
+                  stop_words: list[str] | None = None) -> DataFrame:
+    """TF-IDF vectors of new texts under the corpus' frozen vocabulary and document counts.
+
+    The texts go through the corpus pipeline (tokens, stop words, stems); stems outside
+    the corpus' kept vocabulary are dropped and weights use the corpus' N and df, so a
+    corpus document run through here gets exactly its corpus vector.
+    """
+    tokens = queries.select(F.col(id_col).alias("film_id"), T.tokenize(F.col(text)).alias("tokens"))
+    kept = T.remove_stop_words(tokens, "tokens", "kept", stop_words)
+    tf = T.stem_tokens(T.token_counts(kept, "film_id", "kept"), "film_id")
+    vocab = corpus.stats.filter(~F.col("pruned")).select("term", "df")
+    return T.tf_idf(tf.join(vocab, "term"), corpus.n_docs)
+
+
+def classify_and_recommend(corpus: Corpus, prototypes: DataFrame, queries: DataFrame, candidates: DataFrame,
+                           id_col: str = "query_id", text: str = "text", k: int = 5) -> DataFrame:
+    """Predicted class and the ``k`` most similar candidate synopses of each new text.
+
+    ``candidates`` is a TF-IDF table ``(film_id, term, weight)`` of the documents to
+    recommend from; query ids should not collide with candidate ids.
+    """
+    w = query_weights(corpus, queries, id_col, text)
+    docs = queries.select(F.col(id_col).alias("film_id"), F.lit(None).cast("int").alias("label"))
+    pred = C.rocchio_predict(w, prototypes, docs, "film_id", "label").select(
+        "film_id", "predicted", F.col("score").alias("class_score"))
+    near = T.similar_documents(w, "film_id", k, candidates=candidates)
+    meta = corpus.docs.select(F.col("film_id").alias("neighbour_id"), "title", "label_name")
+    return (pred.join(near, "film_id", "left").join(meta, "neighbour_id", "left")
+            .select(F.col("film_id").alias(id_col), "predicted",
+                    recode(F.col("predicted"), CLASS_NAME, passthrough=False).cast("string").alias("predicted_name"),
+                    "class_score", F.col("rank").cast("int"), "neighbour_id", "similarity", "title", "label_name"))
+
+
+def synopsis_recommendations(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Held-out synopses treated as new titles: class from prototypes fitted on the training
+    part, and five similar training synopses to recommend."""
+    c = build_corpus(spark, root)
+    split = materialize(C.stratified_split(c.docs, "film_id", "label", test_share, seed))
+    train = split.filter(~F.col("is_test")).select("film_id", "label")
+    test = split.filter(F.col("is_test")).select("film_id")
+    protos = materialize(C.rocchio_fit(c.tfidf, train, "film_id", "label"))
+    queries = c.docs.join(test, "film_id", "left_semi").select(F.col("film_id").alias("query_id"),
+                                                                F.col("description").alias("text"))
+    candidates = c.tfidf.join(train, "film_id", "left_semi").select("film_id", "term", "weight")
+    return classify_and_recommend(c, protos, queries, candidates)

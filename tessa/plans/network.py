@@ -42,16 +42,22 @@ def summary_of(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None)
 
 def profile_of(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None,
                batch_size: int = 2000) -> DataFrame:
-    """Degree, component, path-length and betweenness summary per graph."""
+    """Degree, component, path-length and betweenness summary per graph.
+
+    Path lengths and betweenness come from one search from every node (per-source hop
+    sums and Brandes dependencies are produced by the same pass).
+    """
     by = by or []
     summ = summary_of(nodes, edges, by)
     comps = G.connected_components(nodes, edges, by)
     sizes = G.component_sizes(comps, by).groupBy(*by).agg(
         F.count("*").alias("components"), F.max("size").alias("largest_component"))
-    paths = G.average_path_length(nodes, edges, by, components=comps, batch_size=batch_size).groupBy(*by).agg(
+    src = G.all_sources(nodes, by)
+    stats = G.shortest_paths(nodes, edges, src, by, dependencies=True, batch_size=batch_size)
+    paths = G.path_lengths_from(comps, stats, by).groupBy(*by).agg(
         F.avg("avg_path").alias("path_mean"), F.min("avg_path").alias("path_min"),
         F.max("avg_path").alias("path_max"))
-    btw = G.betweenness(nodes, edges, by, batch_size=batch_size).groupBy(*by).agg(
+    btw = G.betweenness_from(nodes, src, stats, by).groupBy(*by).agg(
         F.avg("betweenness").alias("betweenness_mean"),
         F.median("betweenness").cast("double").alias("betweenness_median"),
         F.max("betweenness").alias("betweenness_max"))

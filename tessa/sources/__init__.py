@@ -1,9 +1,10 @@
-"""Readers and writers: declared-schema scans, text formats, tables, CSV and views."""
+"""Readers and writers: declared-schema scans, text formats, paged APIs, workbooks, JDBC,
+tables, CSV and views."""
 
-from tessa.sources.readers import read_delimited, read_edges, read_table
-from tessa.sources.sinks import append_table, overwrite_table, publish_views, write_dated_csv
+from tessa.sources.readers import read_delimited, read_edges, read_query, read_table
+from tessa.sources.sinks import append_table, overwrite_table, publish_views, write_dated_csv, write_jdbc
 
 __all__ = [
-    "read_table", "read_delimited", "read_edges",
-    "overwrite_table", "append_table", "write_dated_csv", "publish_views",
+    "read_table", "read_delimited", "read_edges", "read_query",
+    "overwrite_table", "append_table", "write_dated_csv", "publish_views", "write_jdbc",
 ]

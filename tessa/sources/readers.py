@@ -41,3 +41,26 @@ def read_edges(spark: SparkSession, path: str, src: str = "src", dst: str = "dst
     return (lines.filter(~F.trim(F.col("value")).startswith("#") & (F.trim(F.col("value")) != ""))
             .select(F.get(parts, 0).alias(src), F.get(parts, 1).alias(dst))
             .filter(F.col(dst).isNotNull()))
+
+
+def read_query(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+               partition_column: str | None = None, bounds: tuple | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """Push ``query`` to a database over JDBC and load its result.
+
+    With ``partition_column``, ``bounds`` (low, high) and ``partitions`` the result is
+    read by that many parallel range queries; the query is then wrapped as a subquery,
+    since JDBC range partitioning needs a table expression. Credentials and driver class
+    go in ``properties``.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        lo, hi = bounds
+        reader = (reader.option("dbtable", f"({query}) q").option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lo)).option("upperBound", str(hi))
+                  .option("numPartitions", str(partitions or 1)))
+    else:
+        reader = reader.option("query", query)
+    return reader.load()

@@ -158,3 +158,23 @@ def test_rocchio_eval_beats_majority(spark, sf001, tmp_path):
         assert rep[row].support == n
     assert rep["accuracy"].precision > max(per_class.values()) / sum(per_class.values())
     assert spark.read.parquet(str(tmp_path / "protos")).count() > 0
+
+
+def test_query_weights_round_trip(spark, small_corpus):
+    c = small_corpus
+    queries = c.docs.select(F.col("film_id").alias("query_id"), F.col("description").alias("text"))
+    got = {(r.film_id, r.term): r.weight for r in genres.query_weights(c, queries).collect()}
+    want = {(r.film_id, r.term): r.weight for r in c.tfidf.collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+
+
+def test_recommendations_come_from_training_part(spark, sf0001):
+    rec = genres.synopsis_recommendations(spark, sf0001)
+    split = genres.stratified_split(spark, sf0001)
+    test_ids = {r.film_id for r in split.filter("is_test").collect()}
+    train_ids = {r.film_id for r in split.filter("not is_test").collect()}
+    rows = rec.collect()
+    assert {r.query_id for r in rows} == test_ids
+    assert all(r.neighbour_id in train_ids for r in rows if r.neighbour_id is not None)
+    assert all(r.rank is None or 1 <= r.rank <= 5 for r in rows)
