@@ -195,3 +195,76 @@ def prior_state(holders: DataFrame, entity: DataFrame, relation: DataFrame,
     return (holders.join(per_holder.select(F.col("relatedleid").alias("leasingentityid"), "priorstate",
                                            F.col("from_id").alias("source_entity_id")),
                          "leasingentityid", "left"))
+
+
+def rent_roll_keys(rent_roll: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rent-roll rows keyed by business id, building, unit and lease start.
+
+    ``rent_roll`` has (community_name, building, unit_number, lease_start_date,
+    lease_end_date, effective_rent, renewal); ``mapping`` has (propertyname, bu). The
+    community is matched to a property name case-insensitively; a building of ``N/A``
+    counts as empty. Rows that find no business id are dropped.
+    """
+    m = mapping.select(F.lower(F.col("propertyname")).alias("_name"), "bu").distinct()
+    rr = rent_roll.withColumn("_name", F.lower(F.col("community_name")))
+    building = F.when(F.col("building") == "N/A", F.lit("")).otherwise(F.coalesce(F.col("building"), F.lit("")))
+    return (rr.join(m, "_name").filter(F.col("bu").isNotNull())
+            .select("bu", building.alias("building"), F.col("unit_number").alias("unitname"),
+                    F.col("lease_start_date").alias("leasestartdate"),
+                    F.col("lease_end_date").alias("leaseenddate"), "effective_rent", "renewal").distinct())
+
+
+def reconcile_rent(leases: DataFrame, keyed_roll: DataFrame,
+                   keys: Sequence[str] = ("bu", "unitname", "leasestartdate")) -> DataFrame:
+    """Effective rent and renewal from the rent roll, one row per holder.
+
+    ``leases`` has (leasingentityid, bu, unitname, leasestartdate, leaseenddate, rent,
+    leaserateamount, renewallease). Rows without a business id are dropped. The rent roll
+    is matched on ``keys`` (add ``leaseenddate`` for the strict form); per holder the
+    highest effective rent wins (NULL last, then the earliest start). ``rent`` becomes the
+    effective rent, else the lease's rent, else the charge rent; ``renewal`` is the rent
+    roll's, else the lease's.
+    """
+    roll = keyed_roll.select(*keys, "effective_rent", F.col("renewal").alias("_rr_renewal"))
+    joined = leases.filter(F.col("bu").isNotNull()).join(roll, list(keys), "left")
+    best = keep_first(joined, ["leasingentityid"], [
+        F.col("effective_rent").desc_nulls_last(), F.col("leasestartdate").asc_nulls_last(),
+        F.col("unitname").asc_nulls_last()])
+    return best.select(
+        *[c for c in leases.columns if c not in ("rent", "renewallease")],
+        "effective_rent",
+        F.coalesce(F.col("effective_rent"), F.col("rent"), F.col("leaserateamount")).alias("rent"),
+        F.coalesce(F.col("_rr_renewal"), F.col("renewallease")).alias("renewal"))
+
+
+def members_by_name(lease: DataFrame, units: DataFrame, props: DataFrame, entity: DataFrame,
+                    names: DataFrame, relation: DataFrame,
+                    relation_type: str = "Household-Contact") -> DataFrame:
+    """Household members found by household name: ``(holder_id, member_id, relation_value)``.
+
+    A lease holder's household name is part 4 of its entity key. Entity-name rows
+    (leasingentityid, householdname, sourcekey) whose key's first two parts (system and
+    property) equal the lease property's source key and whose household name matches
+    name the household's entities; a member is the related side of an active relation of
+    ``relation_type`` pointing at such an entity. ``props`` needs (propertyassetid,
+    sourcekey, activeind); ``units`` needs (unitid, propertyassetid, activeind).
+    """
+    ent = entity.filter(F.col("activeind") == 1)
+    holder_names = ent.select("leasingentityid", F.split_part("sourcekey", F.lit("*"), F.lit(4)).alias("_lename"))
+    unit_prop = (units.filter(F.col("activeind") == 1).select("unitid", "propertyassetid").distinct()
+                 .join(props.filter(F.col("activeind") == 1).select("propertyassetid", F.col("sourcekey").alias("_prop")),
+                       "propertyassetid"))
+    holders = (lease.select("leasingentityid", "unitid").distinct().join(unit_prop, "unitid")
+               .join(holder_names, "leasingentityid"))
+    named = (names.filter(F.col("householdname").isNotNull() & (F.col("activeind") == 1))
+             .select(F.col("leasingentityid").alias("_named"), F.col("householdname").alias("_lename"),
+                     F.concat(F.split_part("sourcekey", F.lit("*"), F.lit(1)), F.lit("*"),
+                              F.split_part("sourcekey", F.lit("*"), F.lit(2))).alias("_prop")))
+    rel = relation.filter((F.col("activeind") == 1) & (F.col("leasingrelationshiptype") == relation_type))
+    ent_ids = ent.select(F.col("leasingentityid").alias("_named")).distinct()
+    linked = (holders.join(named, ["_lename", "_prop"]).join(ent_ids, "_named")
+              .join(rel.select(F.col("relatedleid").alias("_named"), "leasingrelationshipvalue"), "_named"))
+    members = ent.select(F.col("leasingentityid").alias("member_id")).distinct()
+    return (linked.join(members, linked["_named"] == members["member_id"], "left")
+            .select(F.col("leasingentityid").alias("holder_id"), "member_id",
+                    F.col("leasingrelationshipvalue").alias("relation_value")).distinct())
