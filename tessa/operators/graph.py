@@ -408,23 +408,55 @@ def removal_core(nodes: DataFrame, edges: DataFrame, removal: DataFrame, steps:
             .select("step", (F.coalesce("_big", F.lit(0)) / F.lit(float(n) if n else 1.0)).alias("core")))
 
 
+def top_by_degree(deg: DataFrame, r: int, tie_rows: int = 1_000_000) -> DataFrame:
+    """The ``r`` nodes of highest degree, ties by smallest node, without sorting all nodes.
+
+    A histogram of degrees (one row per distinct degree) gives the threshold degree D at
+    which the count from the top reaches ``r``: every node above D is taken, and only the
+    nodes at D are ordered by id for the remaining places (by a distributed sort when
+    there are many of them).
+    """
+    hist = deg.groupBy("degree").agg(F.count("*").alias("n")).orderBy(F.desc("degree")).collect()
+    taken, threshold = 0, None
+    for row in hist:
+        if taken + row["n"] >= r:
+            threshold = row["degree"]
+            break
+        taken += row["n"]
+    if threshold is None:
+        return deg.select("node")
+    need = r - taken
+    above = deg.filter(F.col("degree") > threshold).select("node")
+    ties = deg.filter(F.col("degree") == threshold).select("node")
+    n_ties = next(row["n"] for row in hist if row["degree"] == threshold)
+    if n_ties > tie_rows:
+        from tessa.operators.stats import dense_index
+        first = dense_index(ties, [], ["node"], "_rank").filter(F.col("_rank") < need).select("node")
+    else:
+        first = ties.orderBy("node").limit(need)
+    return above.unionByName(first)
+
+
 def targeted_removal(nodes: DataFrame, edges: DataFrame, steps: int = 25) -> DataFrame:
     """Removal step of each node when the top-degree nodes go first, degrees recomputed.
 
     Each step removes r = max(1, n // steps) nodes of highest current degree (ties:
-    smallest id). Returns ``(node, step)`` for removed nodes.
+    smallest id). Degrees are kept as a table and lowered by the removed nodes' edges
+    after each step, which equals recounting them on the shrunken graph. Returns
+    ``(node, step)`` for removed nodes.
     """
     n = nodes.count()
     r = max(1, n // steps)
-    rest_nodes, rest_edges = _keep(nodes.select("node")), _keep(edges.select("a", "b"))
+    adj = _keep(adjacency(edges.select("a", "b")))
+    current = _keep(degrees(nodes.select("node"), edges.select("a", "b")))
     removed = []
     for step in range(steps):
-        deg = degrees(rest_nodes, rest_edges)
-        top = _keep(top_ranked(deg, [F.desc("degree"), F.asc("node")], r).select("node"))
+        top = _keep(top_by_degree(current, r))
         removed.append(top.withColumn("step", F.lit(step)))
-        rest_nodes = _keep(rest_nodes.join(top, ["node"], "left_anti"))
-        rest_edges = _keep(rest_edges.join(top.withColumnRenamed("node", "a"), ["a"], "left_anti")
-                           .join(top.withColumnRenamed("node", "b"), ["b"], "left_anti"))
+        loss = (adj.join(top.withColumnRenamed("node", "dst"), ["dst"], "left_semi")
+                .groupBy(F.col("src").alias("node")).agg(F.count("*").alias("_loss")))
+        current = _keep(current.join(top, ["node"], "left_anti").join(loss, ["node"], "left")
+                        .select("node", (F.col("degree") - F.coalesce("_loss", F.lit(0))).alias("degree")))
     return _union(removed)
 
 

@@ -161,3 +161,26 @@ def test_bootstrap_constant_and_bounds(spark):
     a = bootstrap_interval(df2, "v", seed=2).first()
     b = bootstrap_interval(df2, "v", seed=2).first()
     assert a == b and 0 <= a.lower <= a.mean <= a.upper <= 49
+
+
+def test_targeted_removal_equals_brute_force(spark):
+    rng = random.Random(11)
+    pairs = [(str(rng.randrange(80)), str(rng.randrange(80))) for _ in range(220)]
+    nodes, edges = make(spark, pairs)
+    got = {r.node: r.step for r in G.targeted_removal(nodes, edges, 10).collect()}
+    und = {(min(a, b), max(a, b)) for a, b in pairs}
+    alive = {x for e in und for x in e}
+    n = len(alive)
+    r = max(1, n // 10)
+    want = {}
+    for step in range(10):
+        deg = {v: 0 for v in alive}
+        for a, b in und:
+            if a in alive and b in alive:
+                deg[a] += 1
+                deg[b] += 1
+        top = sorted(alive, key=lambda v: (-deg[v], v))[:r]
+        for v in top:
+            want[v] = step
+        alive -= set(top)
+    assert got == want
