@@ -152,3 +152,24 @@ def value_counts(df: DataFrame, col: str, out: str = "value") -> DataFrame:
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias(out)).agg(F.count("*").alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.select(out, "n", (F.col("n") / total).alias("share"))
+
+
+def conform(df: DataFrame, casts: dict[str, str] | None = None, renames: dict[str, str] | None = None,
+            drop: Sequence[str] = ()) -> DataFrame:
+    """One projection that casts, renames and drops columns, keeping the column order."""
+    casts, renames = casts or {}, renames or {}
+    cols = []
+    for c in df.columns:
+        if c in drop:
+            continue
+        col = F.col(f"`{c}`")
+        if c in casts:
+            col = col.cast(casts[c])
+        cols.append(col.alias(renames.get(c, c)))
+    return df.select(cols)
+
+
+def stamp(df: DataFrame, name: str, value, dtype: str | None = None) -> DataFrame:
+    """Add a constant column, such as the load time or load date of a batch."""
+    lit = F.lit(value.isoformat() if hasattr(value, "isoformat") else value)
+    return df.withColumn(name, lit.cast(dtype) if dtype else lit)

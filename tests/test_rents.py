@@ -57,3 +57,13 @@ def test_literal_name_exclusion(spark):
 def test_source_family(spark, sf001):
     fam = {r.source: r.family for r in rents.source_family(spark, sf001).collect()}
     assert fam["yardi "] == "Yardi" and fam["OneSite"] == "Onesite" and fam["Entrata"] is None
+
+
+def test_conform_and_stamp(spark):
+    import datetime as _dt
+    from tessa.operators.tables import conform, stamp
+    df = spark.createDataFrame([("1", "x", 3)], "a string, b string, c int")
+    out = stamp(conform(df, casts={"a": "int"}, renames={"b": "name"}, drop=["c"]), "load_date",
+                _dt.date(2025, 1, 1), "date")
+    assert out.columns == ["a", "name", "load_date"]
+    assert tuple(out.first()) == (1, "x", _dt.date(2025, 1, 1))
