@@ -93,12 +93,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] =
         nb = (adj.join(labels.withColumnRenamed("v", "dst"), ["dst"])
               .groupBy(F.col("src").alias("v")).agg(F.min("c").alias("_m")))
         step = (labels.join(nb, ["v"], "left")
-                .select("v", F.least("c", F.coalesce("_m", "c")).alias("c")))
+                .select("v", F.least("c", F.coalesce("_m", "c")).alias("c"), F.col("c").alias("_old")))
         target = step.select(F.col("v").alias("c"), F.col("c").alias("_j"))
         jumped = _keep(step.join(target, ["c"], "left")
-                       .select("v", F.least("c", F.coalesce("_j", "c")).alias("c")))
-        changed = (jumped.join(labels.withColumnRenamed("c", "_old"), ["v"])
-                   .filter(F.col("c") != F.col("_old")).limit(1).count())
+                       .select("v", F.least("c", F.coalesce("_j", "c")).alias("c"), "_old"))
+        changed = jumped.filter(F.col("c") != F.col("_old")).limit(1).count()
         labels = jumped.select("v", "c")
         if changed == 0:
             names = index.select(F.col("_id").alias("c"), F.col("node").alias("component"))
