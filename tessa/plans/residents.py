@@ -66,9 +66,14 @@ def label_codes(df: DataFrame, label: str) -> DataFrame:
     return counts.select(label, (F.dense_rank().over(Window.orderBy(label)) - 1).cast("int").alias("code"), "n")
 
 
+def title_key(position: Column) -> Column:
+    """Job title without surrounding white space, lower-cased: the lookup key."""
+    return F.lower(F.regexp_replace(position, r"^\s+|\s+$", ""))
+
+
 def override_lookup(lookup: DataFrame) -> DataFrame:
     """``(title_key, industry)``: trimmed lower-case title; the last row in file order wins."""
-    ordered = lookup.select(F.lower(F.trim("position")).alias("title_key"), "industry",
+    ordered = lookup.select(title_key(F.col("position")).alias("title_key"), "industry",
                             F.input_file_name().alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return keep_first(ordered, ["title_key"], [F.col("_file").desc(), F.col("_row").desc()]).select(
         "title_key", "industry")
@@ -128,7 +133,7 @@ def industry_classifier(spark: SparkSession, root: str, test_share: float = 0.2,
     overwrite_table(quality, f"{base}_quality")
     live = feats.filter(F.col("employerindustry").isNull())
     predicted = model.transform(live).select("resident_id", F.col("predicted_label"))
-    keyed = live.withColumn("title_key", F.lower(F.trim("position")))
+    keyed = live.withColumn("title_key", title_key(F.col("position")))
     result = (keyed.join(predicted, "resident_id", "left").join(lookup, "title_key", "left")
               .select("resident_id", "leasingentityid", "position",
                       F.coalesce(F.col("industry"), F.col("predicted_label")).alias("industry"),
