@@ -255,7 +255,7 @@ def similar_synopses(spark: SparkSession, root: str, k: int = 5, block_docs: int
             .select("film_id", F.col("rank").cast("int"), "neighbour_id", "similarity", "title", "label_name"))
 
 
-# ---- DuckDB reference SQL (parts that need no stemming) ------------------------------
+# ---- The same results in DuckDB SQL, for the tests (parts that need no stemming) ------
 
 _GENRE_CASE = "CASE lower(trim(genre, ' \t\n\r'))\n" + "\n".join(
     f"    WHEN '{g}' THEN {n}" for g, n in GENRE_CLASS.items()) + "\n  END"

@@ -234,7 +234,7 @@ def lease_tables_load(spark: SparkSession, root: str, out: str | None = None) ->
     return out_df
 
 
-# ---- DuckDB reference SQL --------------------------------------------------------------
+# ---- The same results in DuckDB SQL, for the tests -------------------------------------
 
 ELIGIBLE_LEASES_SQL = """
 SELECT DISTINCT l.leasingentityid, l.source FROM lease l

@@ -142,7 +142,7 @@ def industry_classifier(spark: SparkSession, root: str, test_share: float = 0.2,
     return overwrite_table(result, base)
 
 
-# ---- DuckDB reference SQL --------------------------------------------------------------
+# ---- The same results in DuckDB SQL, for the tests -------------------------------------
 
 INDUSTRY_LABEL_CODES_SQL = """
 SELECT employerindustry AS industry, CAST(dense_rank() OVER (ORDER BY employerindustry) - 1 AS INTEGER) AS code,
