@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,25 @@ RESULT_SCHEMA = "kind int, a long, b long, x double, y double"
 PER_SOURCE, NODE_DEP, EDGE_DEP = 0, 1, 2
 
 
+def _read_edges(files: list[str]):
+    """The ``src`` and ``dst`` columns of the given Parquet files, local or on shared storage."""
+    local = [f[len("file:"):] for f in files if f.startswith("file:")]
+    remote = [f for f in files if not f.startswith("file:")]
+    tables = []
+    if local:
+        tables.append(pq.ParquetDataset(local).read(columns=["src", "dst"]))
+    if remote:
+        uri = remote[0].replace("s3a://", "s3://", 1)
+        fs, _ = pafs.FileSystem.from_uri(uri)
+        paths = [pafs.FileSystem.from_uri(f.replace("s3a://", "s3://", 1))[1] for f in remote]
+        tables.append(pq.ParquetDataset(paths, filesystem=fs).read(columns=["src", "dst"]))
+    if not tables:
+        return pa.table({"src": pa.array([], pa.int64()), "dst": pa.array([], pa.int64())})
+    return pa.concat_tables(tables) if len(tables) > 1 else tables[0]
+
+
 def _load_csr(files: list[str]):
-    table = pq.ParquetDataset([f.replace("file:", "", 1) if f.startswith("file:") else f for f in files]).read(
-        columns=["src", "dst"])
+    table = _read_edges(files)
     src = table.column("src").to_numpy()
     dst = table.column("dst").to_numpy()
     n = int(max(src.max(initial=-1), dst.max(initial=-1))) + 1
