@@ -240,7 +240,11 @@ def genre_capped_sample(spark: SparkSession, root: str, cap: int = 500) -> DataF
 
 
 def genre_min_size_classes(spark: SparkSession, root: str, min_size: int = 1000) -> DataFrame:
-    """Synopses of classes with at least ``min_size`` documents, with the class size."""
+    """Synopses of classes with at least ``min_size`` documents, with the class size.
+
+    The class-size table has one row per class of the fixed twelve-class map, so it is
+    broadcast to the documents without a shuffle of the corpus.
+    """
     docs = synopsis_labels(spark, root).select("film_id", "label")
     sizes = docs.groupBy("label").agg(F.count("*").alias("class_size")).filter(F.col("class_size") >= min_size)
     return docs.join(F.broadcast(sizes), "label").select("film_id", "label", "class_size")
