@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,9 @@ def table_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}"
 
 
+_WRITTEN: dict[int, str] = {}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
 
@@ -62,4 +66,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tessa-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(written)] = path
+    weakref.finalize(written, _WRITTEN.pop, id(written), None)
+    return written
+
+
+def release(df: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` returned and that no later plan reads.
+
+    Any other DataFrame is left alone.
+    """
+    path = _WRITTEN.pop(id(df), None)
+    if path:
+        jvm = df.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
