@@ -250,7 +250,7 @@ def similarity_classes(docs: DataFrame, size: int = 5, percent: int = 80, block:
                 if rows else [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())],
                 ["bundle", "i", "j", "root", "set_id", "shingles"])
 
-    links = (docs.join(members, "doc_id")
+    links = (docs.join(members.hint("merge"), "doc_id")  # grows with the corpus, so it is never broadcast
              .mapInArrow(gather, "bundle long, i int, j int, root long, set_id long, shingles binary")
              .groupBy("bundle", "i", "j").applyInArrow(lambda t: _families(t, percent), "a long, b long"))
     linked = components(links).withColumnRenamed("node", "set_id")
