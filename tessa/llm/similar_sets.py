@@ -228,7 +228,7 @@ def similarity_classes(docs: DataFrame, size: int = 5, percent: int = 80, block:
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
-    described = materialize(docs.mapInArrow(describe, docs.select("doc_id").schema.add("n_shingles", "long").add("set_id", "long")))
+    described = materialize(docs.mapInArrow(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"))
     shared = (docs.mapInArrow(lambda b: _packed_keys(b, size, percent, buckets), _PACKED)
               .groupBy("is_link", "bucket").applyInArrow(_meet, "a long, b long"))
     family = components(shared)
