@@ -92,6 +92,7 @@ def _packed_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int, buc
         order = np.argsort(bucket, kind="stable")
         unique, pivots, bucket = unique[order], pivots[order], bucket[order]
         numbers, at = np.unique(bucket, return_index=True)
+        unique = (unique >> np.uint64(32)).astype("<u4")  # enough within a bucket: a chance match only adds a candidate
         rows = [(False, int(b), unique[i:j].tobytes(), pivots[i:j].tobytes())
                 for b, i, j in zip(numbers, at, [*at[1:], len(bucket)], strict=True)]
         rows += [(True, int(k % buckets), links[k:k + 65536, 0].tobytes(), links[k:k + 65536, 1].tobytes())
@@ -119,9 +120,10 @@ def _packed_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int, buc
 
 def _meet(table: pa.Table) -> pa.Table:
     """Links between the owners of equal keys in one bucket."""
-    left = np.frombuffer(b"".join(table.column("left").to_pylist()), np.uint64)
+    linked = table.column("is_link")[0].as_py()
+    left = np.frombuffer(b"".join(table.column("left").to_pylist()), np.int64 if linked else "<u4")
     right = np.frombuffer(b"".join(table.column("right").to_pylist()), np.int64)
-    links = np.stack((left.view(np.int64), right), axis=1) if table.column("is_link")[0].as_py() else _stars(left, right)[2]
+    links = np.stack((left, right), axis=1) if linked else _stars(left, right)[2]
     links = np.unique(links, axis=0) if len(links) else links
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
