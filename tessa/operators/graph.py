@@ -76,8 +76,7 @@ def degrees(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataF
             .select(*by, "node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Component of each node, labelled by its smallest reachable node id: ``(*by, node, component)``.
 
     Works on dense long ids. Each round takes the smallest label among a node and its
@@ -89,7 +88,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] =
     index = node_index(nodes, by)
     adj = id_adjacency(edges, index, by)
     labels = _keep(index.select(F.col("_id").alias("v"), F.col("_id").alias("c")))
-    for _ in range(max_rounds):
+    while True:
         nb = (adj.join(labels.withColumnRenamed("v", "dst"), ["dst"])
               .groupBy(F.col("src").alias("v")).agg(F.min("c").alias("_m")))
         step = (labels.join(nb, ["v"], "left")
@@ -103,7 +102,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] =
             names = index.select(F.col("_id").alias("c"), F.col("node").alias("component"))
             return (labels.join(index.withColumnRenamed("_id", "v"), ["v"]).join(names, ["c"])
                     .select(*by, "node", "component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -120,8 +118,7 @@ class PathStats:
 
 
 def shortest_paths(nodes: DataFrame, edges: DataFrame, sources: DataFrame, by: Sequence[str] = (),
-                   dependencies: bool = True, edge_values: bool = False, batch_size: int = 2000,
-                   max_levels: int = 10_000) -> PathStats:
+                   dependencies: bool = True, edge_values: bool = False, batch_size: int = 2000) -> PathStats:
     """Breadth-first search with path counts from every source, optionally with Brandes' pass.
 
     ``sources`` is ``(*by, s)``. Node ids become dense longs first. Sources are split into
@@ -159,7 +156,7 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, sources: DataFrame, by: S
         chosen = src_ids if batches == 1 else src_ids.filter(F.pmod(F.col("s"), F.lit(batches)) == batch)
         levels = [_keep(chosen.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))]
         prev = None
-        for _ in range(max_levels):
+        while True:
             cur = levels[-1]
             reach = (cur.join(adj.withColumnRenamed("src", "v"), ["v"])
                      .select("s", F.col("dst").alias("v"), "sigma", F.lit(False).alias("_seen")))
@@ -482,8 +479,7 @@ def uniform_baseline(nodes: DataFrame, m: int, replicates: int = 10, seed: int =
     n = idx.count()
     all_pairs = n * (n - 1) // 2
     if m >= all_pairs:
-        pairs = (idx.select(F.col("_i").alias("_lo"), F.explode(F.sequence(F.col("_i") + 1, F.lit(n - 1))).alias("_hi"))
-                 .filter(F.col("_hi") < n))
+        pairs = (idx.filter(F.col("_i") < n - 1).select(F.col("_i").alias("_lo"), F.explode(F.sequence(F.col("_i") + 1, F.lit(n - 1))).alias("_hi")))
         pairs = pairs.select(F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("graph_id"), "_lo", "_hi")
     else:
         draws = max(int(m * oversample) + 16, 16)
@@ -506,7 +502,7 @@ def uniform_baseline(nodes: DataFrame, m: int, replicates: int = 10, seed: int =
     return pairs.join(lo, ["_lo"]).join(hi, ["_hi"]).select(F.col("graph_id").cast("int"), "a", "b")
 
 
-def preferential_baseline(n: int, spark, replicates: int = 10, seed: int = 0, max_rounds: int = 64) -> DataFrame:
+def preferential_baseline(n: int, spark, replicates: int = 10, seed: int = 0) -> DataFrame:
     """Preferential-attachment trees with n nodes ``0..n-1``: ``(graph_id, a, b)``.
 
     Node i >= 1 links to an earlier node with probability proportional to its degree.
@@ -523,14 +519,10 @@ def preferential_baseline(n: int, spark, replicates: int = 10, seed: int = 0, ma
         F.when(F.col("i") == 1, F.lit(0)).when(coin == 0, k).otherwise(F.lit(None)).cast("long").alias("t"),
         F.when((F.col("i") > 1) & (coin == 1), k).otherwise(F.lit(None)).cast("long").alias("p"))
     state = _keep(state)
-    for _ in range(max_rounds):
-        if state.filter(F.col("t").isNull()).limit(1).count() == 0:
-            break
+    while state.filter(F.col("t").isNull()).limit(1).count():
         look = state.select("graph_id", F.col("i").alias("p"), F.col("t").alias("_pt"), F.col("p").alias("_pp"))
         state = _keep(state.join(look, ["graph_id", "p"], "left").select(
             "graph_id", "i", F.coalesce("t", "_pt").alias("t"),
             F.when(F.col("t").isNull() & F.col("_pt").isNull(), F.col("_pp")).alias("p")))
-    else:
-        raise RuntimeError("pointer jumping did not finish")
     return state.select(F.col("graph_id").cast("int"), F.col("i").cast("string").alias("a"),
                         F.col("t").cast("string").alias("b"))

@@ -86,9 +86,8 @@ def equal_width_bins(df: DataFrame, col: str, bins: int, label: str = "bin") ->
     c = F.col(col).cast("double")
     bounds = df.agg(F.min(c).alias("_lo"), F.max(c).alias("_hi"))
     lo, hi = bounds.select("_lo").scalar(), bounds.select("_hi").scalar()
-    width = (hi - lo) / F.lit(bins)
     idx = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((c - lo) / width).cast("int") + 1, F.lit(bins)))
+        F.least(F.floor((c - lo) * bins / (hi - lo)).cast("int") + 1, F.lit(bins)))
     counts = df.filter(c.isNotNull()).groupBy(idx.alias(label)).agg(F.count("*").alias("n"))
     grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias(label))
     return grid.join(counts, label, "left").select(label, F.coalesce("n", F.lit(0)).alias("n"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,12 +80,14 @@ def override_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def fit_industry_model(train: DataFrame, label: str, hidden: tuple[int, ...] = (128, 64), seed: int = 42,
-                       max_iter: int = 100):
-    """Counts over the training vocabulary into a multilayer perceptron; labels indexed
-    in ascending order and decoded back to text."""
+                       max_iter: int = 100, width: int = 2048):
+    """Word counts into a multilayer perceptron; labels indexed in ascending order and decoded back to text.
+
+    Words are hashed to ``width`` inputs, so words not seen in training have a place too, and the
+    model's size on the driver doesn't depend on the vocabulary."""
     indexer = StringIndexer(inputCol=label, outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
-    vectorizer = CountVectorizer(inputCol="lemmas", outputCol="features", minDF=1.0).fit(train)
-    layers = [len(vectorizer.vocabulary), *hidden, len(indexer.labels)]
+    vectorizer = HashingTF(inputCol="lemmas", outputCol="features", numFeatures=width)
+    layers = [width, *hidden, len(indexer.labels)]
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label_idx", layers=layers,
                                          seed=seed, maxIter=max_iter, blockSize=256)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)

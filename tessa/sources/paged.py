@@ -44,8 +44,8 @@ def fetch_page(options: dict, key: str | None, token: str | None) -> dict:
         with open(path, encoding="utf-8") as fh:
             return json.load(fh)
     if transport == "https":
-        query = {k: v for k, v in (("key", key), ("token", token)) if v}
-        url = f"{base}/{resource}" + (f"?{urllib.parse.urlencode(query)}" if query else "")
+        query = {k: v for k, v in (("sparse", "true" if key else None), ("next_token", token)) if v}
+        url = f"{base}/{resource}" + (f"/{key}" if key else "") + (f"?{urllib.parse.urlencode(query)}" if query else "")
         req = urllib.request.Request(url, headers={"Accept": "application/json"})
         secret = os.environ.get(options.get("token_env", ""), "")
         if secret:
@@ -55,6 +55,14 @@ def fetch_page(options: dict, key: str | None, token: str | None) -> dict:
     raise ValueError(f"unknown transport {transport!r}")
 
 
+def envelope(page: dict, resource: str) -> dict:
+    """The part of a response with ``data`` and ``next_token``: below the resource's last name, or the response itself."""
+    inner = page.get(resource.rsplit("/", 1)[-1], page) if isinstance(page, dict) else None
+    if not isinstance(inner, dict) or "data" not in inner:
+        raise ValueError(f"a page of {resource!r} holds no data")
+    return inner
+
+
 def _cell(value, dtype):
     if value is None:
         return None
@@ -75,7 +83,7 @@ class PagedReader(DataSourceReader):
         token = None
         fields = self.schema.fields
         while True:
-            page = fetch_page(self.options, partition.key, token)
+            page = envelope(fetch_page(self.options, partition.key, token), self.options["resource"])
             for item in page.get("data") or []:
                 yield tuple(_cell(item.get(f.name), f.dataType) for f in fields)
             token = page.get("next_token")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessa.sources.schemas import SCHEMAS
 
@@ -28,9 +29,9 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], sep: str =
     Quotes carry no meaning in such files, so quoting is switched off. Columns in ``trim``
     lose surrounding white space; cast the others with ``try_cast`` afterwards.
     """
-    df = (spark.read.option("sep", sep).option("quote", "").option("header", "false")
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    df = (spark.read.schema(fields).option("sep", sep).option("quote", "").option("header", "false")
           .option("mode", "PERMISSIVE").csv(path))
-    df = df.toDF(*names[: len(df.columns)])
     return df.select([F.trim(F.col(c)).alias(c) if c in trim else F.col(c) for c in df.columns])
 
 

@@ -184,3 +184,9 @@ def test_targeted_removal_equals_brute_force(spark):
             want[v] = step
         alive -= set(top)
     assert got == want
+
+
+def test_uniform_baseline_of_a_complete_graph(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    rows = sorted((r.graph_id, r.a, r.b) for r in G.uniform_baseline(nodes, 3, replicates=2).collect())
+    assert rows == [(g, a, b) for g in (1, 2) for a, b in (("a", "b"), ("a", "c"), ("b", "c"))]

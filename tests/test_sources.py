@@ -81,3 +81,19 @@ def test_dated_csv_round_trip(spark, tmp_path):
     assert path.endswith("distances_01_31_25")
     back = spark.read.option("header", True).option("escape", '"').schema("a int, b string, c double").csv(path)
     assert [tuple(r) for r in back.collect()] == [(1, 'say "hi"', None)]
+
+
+def test_short_first_line_loses_no_fields(spark, tmp_path):
+    (tmp_path / "d.txt").write_text("1:::a:::b\n2:::c:::d:::e\n")
+    rows = read_delimited(spark, str(tmp_path / "d.txt"), ["id", "x", "y", "z"]).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("1", "a", "b", None), ("2", "c", "d", "e")]
+
+
+def test_page_envelopes():
+    import pytest
+
+    from tessa.sources.paged import envelope
+    inner = {"data": [{"id": 1}], "next_token": None}
+    assert envelope({"deals": inner}, "deals") == envelope(inner, "deals") == inner
+    with pytest.raises(ValueError):
+        envelope({"error": "made up"}, "deals")

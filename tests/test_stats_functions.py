@@ -36,3 +36,10 @@ def test_leading_int_and_state_and_coordinates(spark):
     out = df.select(leading_int(F.col("c")).alias("n"), state_from_address(F.col("addr")).alias("st"),
                     coordinate_problem(F.col("lat"), F.col("lng")).alias("p")).collect()
     assert [tuple(r) for r in out] == [(1234, "TN", "out_of_range"), (None, None, "missing"), (12, "NC", "out_of_range")]
+
+
+def test_bin_edges_fall_in_the_upper_bin(spark):
+    from tessa.operators.stats import equal_width_bins
+    df = spark.createDataFrame([(0,), (23,), (46,)], "v int")
+    counts = {r.bin: r.n for r in equal_width_bins(df, "v", 30).collect()}
+    assert {b for b, n in counts.items() if n} == {1, 16, 30}
