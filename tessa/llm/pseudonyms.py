@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -31,9 +32,7 @@ def permute(value: int, size: int, key: bytes, purpose: str, undo: bool = False)
     """
     if size < 2:
         return value
-    half = 1
-    while half * half < size:
-        half += 1
+    half = math.isqrt(size - 1) + 1
     rounds = range(ROUNDS)
     while True:
         left, right = divmod(value, half)

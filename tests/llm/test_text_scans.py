@@ -12,6 +12,7 @@ KEY = b"made up"
 
 
 def test_permutation_is_one():
+    assert permute(permute(5, 26 ** 40, KEY, "t"), 26 ** 40, KEY, "t", undo=True) == 5
     for size in (1, 2, 10, 37, 1000):
         out = [permute(k, size, KEY, "t") for k in range(size)]
         assert sorted(out) == list(range(size))
