@@ -1,9 +1,10 @@
 """Near-duplicate documents by Jaccard similarity of their word shingles, with a prefix tree.
 
 Every document becomes the ascending sequence of its shingle hashes, which is one global
-order for all. Documents that can be similar enough are brought together first: two sets
-with at most ``d`` differing shingles agree on a whole segment if hash space is cut into
-more than ``d`` segments, so they share that segment's key. Sets that share keys form a
+order for all. Two sets that are similar enough share most shingles of each, so a set with too
+many shingles that occur nowhere else is alone; most documents leave here. The rest are
+brought together by their rarest shared shingles: if two sets are to overlap in ``m`` places,
+they have one of their ``size - m + 1`` rarest in common. Sets that share such keys form a
 family; a family's sets go into prefix trees, where one walk shares the overlap of common
 beginnings and leaves a branch as soon as the remaining lengths can't reach the threshold.
 
@@ -14,21 +15,21 @@ connected, which is enough for the classes. Equal sets are one set throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessa.llm.components import components
 from tessa.llm.words import bounded_slices, mix, shingle_sets
 from tessa.session import materialize, release
 
-#: Empty segments that a set may have before it also reports their keys.
-SPARE_SEGMENTS = 3
-#: Keys that a task gathers before it hands them on.
-KEYS_AT_ONCE = 1 << 21
+#: Shingles, and sets, that a task gathers before it hands them on as one chunk.
+SHINGLES_AT_ONCE = 1 << 21
+SETS_AT_ONCE = (1 << 16) - 1
+#: Owner of a shingle that several sets of a chunk have.
+_SEVERAL = SETS_AT_ONCE
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -38,94 +39,88 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64)) or 1
 
 
-@lru_cache(maxsize=4096)
-def _size_class(size: int, percent: int) -> tuple[int, int, int]:
-    """``(class, segments for pairs within it and with larger sets, segments for smaller sets)``."""
-    low, number, fewer = 1, 0, 0
-    while True:
-        high = low * 100 // percent
-        segments = (high + high * 100 // percent) * (100 - percent) // (100 + percent) + 1 + SPARE_SEGMENTS
-        if size <= high:
-            return number, segments, fewer
-        low, number, fewer = high + 1, number + 1, segments
+def least_overlap(size: int, percent: int) -> int:
+    """Shingles that a set of ``size`` has in common with any set that is similar enough."""
+    return -(-size * percent // 100)
 
 
-@lru_cache(maxsize=4096)
-def _cuts(segments: int) -> np.ndarray:
-    return np.array([(k << 64) // segments for k in range(1, segments)], dtype=np.uint64)
+_CHUNKS = "bucket int, chunk long, shingles binary, owners binary, sets binary, spare binary"
+_ALONE = "chunk long, owners binary, sets binary, spare binary"
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share at least one if their similarity is ``percent`` or more."""
-    number, own, smaller = _size_class(len(shingles), percent)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(shingles)))
-    found = []
-    for kind, segments in ((number, own), (number - 1, smaller)):
-        if segments:
-            at = np.concatenate(([0], np.searchsorted(shingles, _cuts(segments)), [len(shingles)]))
-            keys = sums[at[1:]] - sums[at[:-1]] + np.arange(segments, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            full = at[1:] > at[:-1]
-            keys = mix(keys) ^ np.uint64(kind * 0x2545F4914F6CDD1D % (1 << 64))
-            found.append(keys if segments - full.sum() > SPARE_SEGMENTS else keys[full])
-    return np.concatenate(found)
-
-
-def _stars(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the smallest owner of each, and distinct ``(owner, smallest owner)`` links."""
-    order = np.lexsort((owners, keys))
-    keys, owners = keys[order], owners[order]
-    first = np.ones(len(keys), bool)
-    first[1:] = keys[1:] != keys[:-1]
-    pivots = owners[first]
-    pairs = np.stack((owners, pivots[np.cumsum(first) - 1]), axis=1)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    return keys[first], pivots, np.unique(pairs, axis=0) if len(pairs) else pairs
-
-
-_PACKED = "is_link boolean, bucket int, left binary, right binary"
-
-
-def _packed_keys(batches: Iterator[pa.RecordBatch], size: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    def flush(keys: list, owners: list) -> pa.RecordBatch:
-        unique, pivots, links = _stars(np.concatenate(keys), np.concatenate(owners))
-        bucket = (unique % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        unique, pivots, bucket = unique[order], pivots[order], bucket[order]
+def _chunks(batches: Iterator[pa.RecordBatch], size: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of each chunk by bucket, with the one set that has them; and a row that lists the chunk's sets."""
+    def flush(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        ids = np.fromiter(found, np.int64, len(found))
+        lengths = np.array([len(s) for s in found.values()])
+        spare = np.array([n - least_overlap(int(n), percent) for n in lengths], "<u4")
+        chunk = int(mix(ids.view(np.uint64).sum(keepdims=True))[0].astype(np.int64))
+        shingles, owners = np.concatenate(list(found.values())), np.repeat(np.arange(len(ids), dtype="<u2"), lengths)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], owners[order]
+        first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+        several = np.diff(np.append(first, len(shingles))) > 1
+        shingles, owners = shingles[first], np.where(several, _SEVERAL, owners[first]).astype("<u2")
+        bucket = (shingles % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((owners, bucket))
+        shingles, owners, bucket = (shingles[order] >> np.uint64(32)).astype("<u4"), owners[order], bucket[order]
         numbers, at = np.unique(bucket, return_index=True)
-        unique = (unique >> np.uint64(32)).astype("<u4")  # enough within a bucket: a chance match only adds a candidate
-        rows = [(False, int(b), unique[i:j].tobytes(), pivots[i:j].tobytes())
+        rows = [(int(b), chunk, shingles[i:j].tobytes(), owners[i:j].tobytes(), None, None)
                 for b, i, j in zip(numbers, at, [*at[1:], len(bucket)], strict=True)]
-        rows += [(True, int(k % buckets), links[k:k + 65536, 0].tobytes(), links[k:k + 65536, 1].tobytes())
-                 for k in range(0, len(links), 65536)]
-        columns = list(zip(*rows, strict=True))
-        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.bool_()), pa.array(columns[1], pa.int32()),
-                                           pa.array(columns[2], pa.binary()), pa.array(columns[3], pa.binary())],
-                                          ["is_link", "bucket", "left", "right"])
-
-    keys, owners, held, seen = [], [], 0, set()
+        rows.append((chunk % buckets, chunk, b"", b"", ids.tobytes(), spare.tobytes()))
+        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                          ["bucket", "chunk", "shingles", "owners", "sets", "spare"])
+
+    found, held = {}, 0
     for part in bounded_slices(batches):
         for shingles in shingle_sets(part.column("text"), size):
             own = set_id(shingles)
-            if own and own not in seen:
-                seen.add(own)
-                keys.append(segment_keys(shingles, percent))
-                owners.append(np.full(len(keys[-1]), own, np.int64))
-                held += len(keys[-1])
-        if held >= KEYS_AT_ONCE:
-            yield flush(keys, owners)
-            keys, owners, held, seen = [], [], 0, set()
-    if keys:
-        yield flush(keys, owners)
-
-
-def _meet(table: pa.Table) -> pa.Table:
-    """Links between the owners of equal keys in one bucket."""
-    linked = table.column("is_link")[0].as_py()
-    left = np.frombuffer(b"".join(table.column("left").to_pylist()), np.int64 if linked else "<u4")
-    right = np.frombuffer(b"".join(table.column("right").to_pylist()), np.int64)
-    links = np.stack((left, right), axis=1) if linked else _stars(left, right)[2]
-    links = np.unique(links, axis=0) if len(links) else links
-    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+            if own and own not in found:
+                found[own] = shingles
+                held += len(shingles)
+                if held >= SHINGLES_AT_ONCE or len(found) == SETS_AT_ONCE:
+                    yield flush(found)
+                    found, held = {}, 0
+    if found:
+        yield flush(found)
+
+
+def _alone(table: pa.Table) -> pa.Table:
+    """For every chunk in a bucket, the owners of shingles that no other set has, once per shingle."""
+    parts = table.column("shingles").to_pylist()
+    shingles = np.frombuffer(b"".join(parts), "<u4")
+    owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), "<u2")
+    order = np.argsort(shingles, kind="stable")
+    ranked = shingles[order]
+    differs = np.concatenate(([True], ranked[1:] != ranked[:-1], [True]))
+    single = np.empty(len(shingles), bool)
+    single[order] = (differs[1:] & differs[:-1])[:len(shingles)]
+    single &= owners != _SEVERAL
+    ends = np.cumsum([len(p) // 4 for p in parts])
+    kept = [owners[i:j][single[i:j]].tobytes() for i, j in zip([0, *ends[:-1]], ends, strict=True)]
+    return pa.table({"chunk": table.column("chunk"), "owners": pa.array(kept, pa.binary()),
+                     "sets": table.column("sets"), "spare": table.column("spare")})
+
+
+def _in_company(table: pa.Table) -> pa.Table:
+    """The chunk's sets that have few enough shingles of their own to be similar to another."""
+    ids, spare = (np.frombuffer(b"".join(x for x in table.column(c).to_pylist() if x), t) for c, t in (("sets", np.int64), ("spare", "<u4")))
+    own = np.bincount(np.frombuffer(b"".join(table.column("owners").to_pylist()), "<u2"), minlength=len(ids))
+    return pa.table({"set_id": ids[own[:len(ids)] <= spare]})
+
+
+def _shared_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: every set, and the smallest set with the same key, for each of its rarest shared shingles."""
+    single = sets.select("set_id", F.ceil(F.size("shingles") * F.lit(percent) / 100).alias("least"), F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    from_commonest = Window.partitionBy("set_id").orderBy(F.desc("n"), F.desc("shingle"))
+    keys = materialize(single.join(common, "shingle").withColumn("place", F.row_number().over(from_commonest))
+                       .filter("place >= least").select("shingle", "set_id"))
+    pivots = keys.groupBy("shingle").agg(F.min("set_id").alias("b"))
+    links = materialize(keys.join(pivots, "shingle").filter("set_id != b").select(F.col("set_id").alias("a"), "b").distinct())
+    release(keys)
+    return links
 
 
 class _Branch:
@@ -231,28 +226,44 @@ def similarity_classes(docs: DataFrame, size: int = 5, percent: int = 80, block:
                  pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
     described = materialize(docs.mapInArrow(describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"))
-    shared = (docs.mapInArrow(lambda b: _packed_keys(b, size, percent, buckets), _PACKED)
-              .groupBy("is_link", "bucket").applyInArrow(_meet, "a long, b long"))
-    family = components(shared)
-    sizes = family.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     first = described.filter("set_id != 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    members = materialize(family.withColumnRenamed("node", "set_id").join(sizes, "root").join(first, "set_id"))
+    candidates = (docs.mapInArrow(lambda b: _chunks(b, size, percent, buckets), _CHUNKS)
+                  .groupBy("bucket").applyInArrow(_alone, _ALONE)
+                  .groupBy("chunk").applyInArrow(_in_company, "set_id long").distinct())
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in bounded_slices(batches):
-            rows: list[tuple] = []
-            for own, root, blocks, shingles in zip(*(part.column(c).to_pylist() for c in ("set_id", "root", "blocks")),
-                                                   shingle_sets(part.column("text"), size), strict=True):
-                if set_id(shingles) == own:
-                    mine, data = own % blocks, shingles.tobytes()
-                    pairs = [(min(mine, k), max(mine, k)) for k in range(blocks) if k != mine] if blocks > 1 else [(0, 0)]
-                    rows += [(root % buckets if blocks == 1 else root, i, j, root, own, data) for i, j in pairs]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
-                if rows else [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())],
-                ["bundle", "i", "j", "root", "set_id", "shingles"])
+            found = [(own, shingles.view(np.int64)) for own, shingles in
+                     zip(part.column("set_id").to_pylist(), shingle_sets(part.column("text"), size), strict=True) if set_id(shingles) == own]
+            yield pa.RecordBatch.from_arrays([pa.array([own for own, _ in found], pa.int64()),
+                                              pa.array([s for _, s in found], pa.list_(pa.int64()))], ["set_id", "shingles"])
+
+    sets = materialize(docs.join(candidates.join(first, "set_id").hint("merge"), "doc_id")  # grows with the corpus, so it is never broadcast
+                       .select("set_id", "text").mapInArrow(keep_sets, "set_id long, shingles array<long>"))
+    shared = _shared_keys(sets, percent)
+    family = components(shared)
+    sizes = family.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    members = family.withColumnRenamed("node", "set_id").join(sizes, "root")
 
-    links = (docs.join(members.hint("merge"), "doc_id")  # grows with the corpus, so it is never broadcast
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["bundle", "i", "j", "root", "set_id", "shingles"]
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        rows, held = [], 0
+        for part in batches:
+            for row in range(part.num_rows):
+                own, root, blocks = (part.column(c)[row].as_py() for c in ("set_id", "root", "blocks"))
+                mine, data = own % blocks, part.column("shingles")[row].values.to_numpy().tobytes()
+                pairs = [(min(mine, k), max(mine, k)) for k in range(blocks) if k != mine] if blocks > 1 else [(0, 0)]
+                for i, j in pairs:
+                    rows.append((root % buckets if blocks == 1 else root, i, j, root, own, data))
+                    held += len(data)
+                    if held > SHINGLES_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+                        rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+    links = (sets.join(members, "set_id")
              .mapInArrow(gather, "bundle long, i int, j int, root long, set_id long, shingles binary")
              .groupBy("bundle", "i", "j").applyInArrow(lambda t: _families(t, percent), "a long, b long"))
     linked = components(links).withColumnRenamed("node", "set_id")
@@ -261,7 +272,7 @@ def similarity_classes(docs: DataFrame, size: int = 5, percent: int = 80, block:
     classes = first.join(smallest, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     result = materialize(described.join(classes, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
-    for table in (described, members):
+    for table in (described, sets, shared):
         release(table)
     return result
 

@@ -31,6 +31,9 @@ def test_classes_equal_brute_force_with_small_blocks(spark):
             for _ in range(rng.randrange(4)):
                 text[rng.randrange(len(text))] = rng.choice(words)
             rows.append((len(rows), " ".join(text)))
+    passage = [rng.choice(words) for _ in range(40)]  # many documents quote it, at different lengths of their own
+    rows += [(len(rows) + k, " ".join(passage + [rng.choice(words) for _ in range(k)])) for k in range(0, 45, 3)]
+    rows = [(i, text) for i, (_, text) in enumerate(rows)]
     rows += [(len(rows), rows[3][1].upper()), (len(rows) + 1, None), (len(rows) + 2, " \n\t"), (len(rows) + 3, "one"),
              (len(rows) + 4, "One"), (len(rows) + 5, "one two"), (len(rows) + 6, "É a b c"), (len(rows) + 7, "é a b c")]
     df = spark.createDataFrame([(t, d, 1) for d, t in rows], "text string, doc_id long, set_id int")
