@@ -239,32 +239,32 @@ def reconcile_rent(leases: DataFrame, keyed_roll: DataFrame,
 
 def members_by_name(lease: DataFrame, units: DataFrame, props: DataFrame, entity: DataFrame,
                     names: DataFrame, relation: DataFrame,
-                    relation_type: str = "Household-Contact") -> DataFrame:
+                    relation_type: str = "household contact") -> DataFrame:
     """Household members found by household name: ``(holder_id, member_id, relation_value)``.
 
     A lease holder's household name is part 4 of its entity key. Entity-name rows
     (leasingentityid, householdname, sourcekey) whose key's first two parts (system and
     property) equal the lease property's source key and whose household name matches
-    name the household's entities; a member is the related side of an active relation of
-    ``relation_type`` pointing at such an entity. ``props`` needs (propertyassetid,
-    sourcekey, activeind); ``units`` needs (unitid, propertyassetid, activeind).
+    name the household's members, if they are known entities and the related side of an
+    active relation of ``relation_type`` (lower case; any case and hyphens in the data).
+    ``props`` needs (propertyassetid, sourcekey, activeind); ``units`` needs (unitid,
+    propertyassetid, activeind).
     """
-    ent = entity.filter(F.col("activeind") == 1)
-    holder_names = ent.select("leasingentityid", F.split_part("sourcekey", F.lit("*"), F.lit(4)).alias("_lename"))
-    unit_prop = (units.filter(F.col("activeind") == 1).select("unitid", "propertyassetid").distinct()
-                 .join(props.filter(F.col("activeind") == 1).select("propertyassetid", F.col("sourcekey").alias("_prop")),
-                       "propertyassetid"))
-    holders = (lease.select("leasingentityid", "unitid").distinct().join(unit_prop, "unitid")
-               .join(holder_names, "leasingentityid"))
-    named = (names.filter(F.col("householdname").isNotNull() & (F.col("activeind") == 1))
-             .select(F.col("leasingentityid").alias("_named"), F.col("householdname").alias("_lename"),
-                     F.concat(F.split_part("sourcekey", F.lit("*"), F.lit(1)), F.lit("*"),
-                              F.split_part("sourcekey", F.lit("*"), F.lit(2))).alias("_prop")))
-    rel = relation.filter((F.col("activeind") == 1) & (F.col("leasingrelationshiptype") == relation_type))
-    ent_ids = ent.select(F.col("leasingentityid").alias("_named")).distinct()
-    linked = (holders.join(named, ["_lename", "_prop"]).join(ent_ids, "_named")
-              .join(rel.select(F.col("relatedleid").alias("_named"), "leasingrelationshipvalue"), "_named"))
-    members = ent.select(F.col("leasingentityid").alias("member_id")).distinct()
-    return (linked.join(members, linked["_named"] == members["member_id"], "left")
-            .select(F.col("leasingentityid").alias("holder_id"), "member_id",
-                    F.col("leasingrelationshipvalue").alias("relation_value")).distinct())
+    def key_part(k: int) -> Column:
+        return F.split_part("sourcekey", F.lit("*"), F.lit(k))
+
+    def active(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("activeind") == 1)
+
+    places = (unit_properties(active(units)).join(active(props).select("propertyassetid", F.col("sourcekey").alias("place")).distinct(),
+                                                  "propertyassetid").select("unitid", "place").distinct())
+    known = active(entity).select("leasingentityid", key_part(4).alias("household")).distinct()
+    holders = (lease.select("leasingentityid", "unitid").distinct().join(places, "unitid").join(known, "leasingentityid")
+               .select(F.col("leasingentityid").alias("holder_id"), "household", "place").distinct())
+    related = (active(relation).filter(F.translate(F.lower("leasingrelationshiptype"), "-", " ") == relation_type)
+               .select(F.col("relatedleid").alias("member_id"), F.col("leasingrelationshipvalue").alias("relation_value")).distinct())
+    named = (active(names).join(known, "leasingentityid", "left_semi")
+             .select(F.col("leasingentityid").alias("member_id"), F.col("householdname").alias("household"),
+                     F.concat(key_part(1), F.lit("*"), key_part(2)).alias("place")).distinct())
+    return (holders.join(named, ["household", "place"]).select("holder_id", "member_id").distinct()
+            .join(related, "member_id").select("holder_id", "member_id", "relation_value"))

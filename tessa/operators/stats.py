@@ -173,6 +173,34 @@ def dense_index(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str
             .drop("_di_pid", "_di_row", "_di_first", "_di_off"))
 
 
+def grouped_quantiles(df: DataFrame, by: str, value: str, shares: dict[str, float], width: float) -> DataFrame:
+    """Exact quantiles of ``value`` per ``by``, linearly interpolated, with the number of values ``n``.
+
+    ``shares`` maps output columns to quantiles from 0 to 1. Values are counted first, and ranked within
+    bands of ``width``, so a large group is spread over as many windows as it has bands. NULL values are
+    left out; a group without others is absent.
+    """
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(by, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+              .withColumn("_band", F.floor(F.col("_v") / width)))
+    lower = Window.partitionBy(by).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (counts.groupBy(by, "_band").agg(F.sum("_c").alias("_size"))
+             .select(by, "_band", F.coalesce(F.sum("_size").over(lower), F.lit(0)).alias("_below"),
+                     F.sum("_size").over(Window.partitionBy(by)).alias("n")))
+    upto = F.col("_below") + F.sum("_c").over(Window.partitionBy(by, "_band").orderBy("_v"))
+    ranked = counts.join(bands, [by, "_band"]).withColumn("_end", upto)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_end") > place) & (F.col("_end") - F.col("_c") <= place), F.col("_v")))
+
+    ends = ranked.groupBy(by, "n").agg(*(
+        at(edge(share * (F.col("n") - 1))).alias(f"_{side}_{name}")
+        for name, share in shares.items() for side, edge in (("low", F.floor), ("high", F.ceil))))
+    return ends.select(by, "n", *(
+        (F.col(f"_low_{name}") + (F.col(f"_high_{name}") - F.col(f"_low_{name}"))
+         * (share * (F.col("n") - 1) - F.floor(share * (F.col("n") - 1)))).alias(name)
+        for name, share in shares.items()))
+
+
 def percentile_cut(n: int, share: float) -> int:
     """Number of test rows for a class of ``n``: ceil(share * n), none for a class of one."""
     return 0 if n <= 1 else math.ceil(share * n)

@@ -84,6 +84,19 @@ TITLE_OVERRIDE = _schema(("position", STR), ("industry", STR))
 
 FRIEND_EDGE = _schema(("src", STR), ("dst", STR))
 
+PROPERTY_SOURCE = _schema(("propertyassetid", LONG), ("sourcekey", STR), ("activeind", INT))
+
+PROPERTY_MAPPING = _schema(("propertyname", STR), ("bu", STR))
+
+RENT_ROLL = _schema(
+    ("community_name", STR), ("building", STR), ("unit_number", STR), ("lease_start_date", DATE),
+    ("lease_end_date", DATE), ("effective_rent", MONEY), ("renewal", STR),
+)
+
+ENTITY_NAME = _schema(
+    ("leasingentityid", LONG), ("householdname", STR), ("sourcekey", STR), ("activeind", INT),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "property_asset": PROPERTY_ASSET,
     "unit_snapshot": UNIT_SNAPSHOT,
@@ -97,4 +110,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "resident_job": RESIDENT_JOB,
     "title_override": TITLE_OVERRIDE,
     "friend_edge": FRIEND_EDGE,
+    "property_source": PROPERTY_SOURCE,
+    "property_mapping": PROPERTY_MAPPING,
+    "rent_roll": RENT_ROLL,
+    "entity_name": ENTITY_NAME,
 }

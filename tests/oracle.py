@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["property_asset", "unit_snapshot", "lease", "leasing_entity", "entity_relation",
           "lease_rate", "deal_record", "deal_field", "film_synopsis", "resident_job",
-          "title_override", "friend_edge"]
+          "title_override", "friend_edge", "property_source", "property_mapping", "rent_roll", "entity_name"]
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
