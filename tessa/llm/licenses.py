@@ -31,11 +31,19 @@ NOTICES = {
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
                     "conditions are met.\n\nReleased under the BSD 3-Clause License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
 }
 
+#: Terms of the Creative Commons licenses, and their versions with the name of their scope.
+_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+          "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_SCOPES = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+NOTICES |= {f"CC-{short}-{version}": f"This work is licensed under a Creative Commons {long} {version} {scope} License.\n\nLicensed under CC {short} {version}."
+            for short, long in _TERMS.items() for version, scope in _SCOPES.items()}
+
+#: Words that tell licenses of almost the same wording apart.
+DECISIVE = {"by", "sa", "nd", "nc", "sharealike", "noderivatives", "noncommercial", "lesser", "affero"}
+
 #: A passage is only compressed if it holds one of these.
 CUES = (b"licen", b"permission is", b"redistribution and use", b"copyright and related")
 
@@ -51,7 +59,12 @@ def _dictionaries(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, str,
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:\.\d+)*", text.lower())
+    joined = re.sub(r"\b(non|no|share)-(?=commercial|deriv|alike)", r"\1", text.lower())
+    return ["noderivatives" if w == "noderivs" else w for w in re.findall(r"\w+(?:\.\d+)*", joined)]
+
+
+def _decisive(words: list[str]) -> set[str]:
+    return {w for w in words if w[0].isdigit() or w in DECISIVE}
 
 
 def identify(passage: str, notices: Mapping[str, str] = NOTICES, similarity: float = 0.9) -> dict | None:
@@ -74,8 +87,7 @@ def identify(passage: str, notices: Mapping[str, str] = NOTICES, similarity: flo
         begin, end = max(0, blocks[0].a - blocks[0].b), blocks[-1].a + blocks[-1].size + len(wording) - blocks[-1].b - blocks[-1].size
         match = SequenceMatcher(None, own[begin:end], wording, autojunk=False)
         changes = [f"{' '.join(own[begin + a:begin + b])} -> {' '.join(wording[c:d])}" for tag, a, b, c, d in match.get_opcodes() if tag != "equal"]
-        versions = {w for w in own[begin:end] if w[0].isdigit()} == {w for w in wording if w[0].isdigit()}
-        if match.ratio() >= similarity and versions:
+        if match.ratio() >= similarity and _decisive(own[begin:end]) == _decisive(wording):
             return {"license": name, "saved": saved, "likeness": match.ratio(), "changes": changes}
     return None
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pyarrow as pa
 
-from tessa.llm.licenses import identify, license_findings
+from tessa.llm.licenses import identify, license_findings, scan
 from tessa.llm.pseudonyms import luhn_digit, permute, pseudonymise, replace_values
 from tessa.llm.toxicity import IDENTITY_TERMS, score_toxicity, swap_terms, train
 
@@ -52,6 +52,21 @@ def test_license_notices(spark):
     assert license_findings(df.limit(0)).count() == 0
 
 
+def test_creative_commons_terms_are_told_apart():
+    for terms, name in {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivs", "BY-SA": "Attribution-ShareAlike",
+                        "BY-NC-SA": "Attribution-Non-Commercial-Share-Alike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+        for version in ("3.0", "4.0"):
+            scope = {"3.0": "Unported", "4.0": "International"}[version]
+            for text in (f"Licensed under CC {terms} {version}.", f"This work is licensed under a Creative Commons {name} {version} {scope} License."):
+                assert [f["license"] for f in scan(text)] == [f"CC-{terms}-{version}"], text
+
+
+def test_every_license_line_of_the_documents_is_found(spark, sf001):
+    lines = {line for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect() for line in (r.text or "").split("\n")
+             if len(line) < 200 and "licen" in line.lower() or line.startswith("Released under")}
+    assert len(lines) >= 4 and all(len(scan(line)) == 1 for line in lines)
+
+
 def test_counterfactuals_protect_neutral_mentions(spark):
     rows = []
     for k in range(120):
