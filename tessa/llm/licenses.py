@@ -46,6 +46,7 @@ DECISIVE = {"by", "sa", "nd", "nc", "sharealike", "noderivatives", "noncommercia
 
 #: A passage is only compressed if it holds one of these.
 CUES = (b"licen", b"permission is", b"redistribution and use", b"copyright and related")
+_CUE = re.compile("|".join(c.decode() for c in CUES), re.IGNORECASE)
 
 
 @lru_cache(maxsize=8)
@@ -58,56 +59,79 @@ def _dictionaries(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, str,
     return found
 
 
-def _words(text: str) -> list[str]:
-    joined = re.sub(r"\b(non|no|share)-(?=commercial|deriv|alike)", r"\1", text.lower())
-    return ["noderivatives" if w == "noderivs" else w for w in re.findall(r"\w+(?:\.\d+)*", joined)]
+def _words(text: str) -> list[tuple[str, int, int]]:
+    """Words in lower case, each with its begin and end."""
+    joined = re.sub(r"(?i)\b(non|no|share)-(?=commercial|deriv|alike)", lambda m: m[1] + "\0", text)
+    found = [(m[0].lower().replace("\0", ""), m.start(), m.end()) for m in re.finditer(r"[\w\0]+(?:\.\d+)*", joined)]
+    return [("noderivatives" if w == "noderivs" else w, a, b) for w, a, b in found]
+
+
+def _cued(text: str, words: list[tuple[str, int, int]]) -> list[int]:
+    """Numbers of the words at which a cue begins."""
+    return [k for m in _CUE.finditer(text) for k, (_, a, b) in enumerate(words) if a <= m.start() < b]
 
 
 def _decisive(words: list[str]) -> set[str]:
     return {w for w in words if w[0].isdigit() or w in DECISIVE}
 
 
-def identify(passage: str, notices: Mapping[str, str] = NOTICES, similarity: float = 0.9) -> dict | None:
-    """Best license for a passage: its name, the share of bytes its notice saves, the likeness of wording and the differences.
+def identify(passage: str, notices: Mapping[str, str] = NOTICES, similarity: float = 0.9, at: int = 0) -> dict | None:
+    """License of the notice that holds the first cue from place ``at`` of a passage on.
 
-    Notices are tried from the largest saving down, and the first of ``similarity`` or more wins;
-    words around the notice don't count, but a different version or name does.
+    Gives its name, where the notice starts and ends, the share of the passage's bytes that the
+    known notice saves, the likeness of wording and the differences. Notices are tried from the
+    largest saving down, and the first of ``similarity`` or more wins; words around the notice
+    don't count, but a different version or name does.
     """
-    plain = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(passage.encode()))
-    ranked = sorted(((plain - len(c.compress(passage.encode()))) / plain, -k) for k, (_, _, c) in enumerate(_dictionaries(tuple(notices.items()))))
-    own = _words(passage)
+    words = _words(passage)
+    cue = next((k for k in _cued(passage, words) if words[k][2] > at), None)
+    if cue is None:
+        return None
+    known, raw = _dictionaries(tuple(notices.items())), passage.encode()
+    plain = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(raw))
+    ranked = sorted(((plain - len(c.compress(raw))) / plain, -k) for k, (_, _, c) in enumerate(known))
     for saved, k in reversed(ranked):
         if saved <= 0:
             break
-        name, text, _ = _dictionaries(tuple(notices.items()))[-k]
-        wording = _words(text)
-        blocks = [b for b in SequenceMatcher(None, own, wording, autojunk=False).get_matching_blocks() if b.size]
-        if not blocks:
-            continue
-        begin, end = max(0, blocks[0].a - blocks[0].b), blocks[-1].a + blocks[-1].size + len(wording) - blocks[-1].b - blocks[-1].size
-        match = SequenceMatcher(None, own[begin:end], wording, autojunk=False)
-        changes = [f"{' '.join(own[begin + a:begin + b])} -> {' '.join(wording[c:d])}" for tag, a, b, c, d in match.get_opcodes() if tag != "equal"]
-        if match.ratio() >= similarity and _decisive(own[begin:end]) == _decisive(wording):
-            return {"license": name, "saved": saved, "likeness": match.ratio(), "changes": changes}
+        name, text, _ = known[-k]
+        spans = _words(text)
+        wording = [w for w, _, _ in spans]
+        spare = int(2 * len(wording) * (1 - similarity) / similarity)  # more extra words would lower the likeness too far
+        for place in _cued(text, spans):
+            low = max(0, cue - place - spare)
+            own = [w for w, _, _ in words[low:cue - place + len(wording) + spare]]
+            blocks = [b for b in SequenceMatcher(None, own, wording, autojunk=False).get_matching_blocks() if b.size]
+            if not blocks:
+                continue
+            begin, end = max(0, blocks[0].a - blocks[0].b), min(len(own), blocks[-1].a + len(wording) - blocks[-1].b)
+            match = SequenceMatcher(None, own[begin:end], wording, autojunk=False)
+            if begin <= cue - low < end and match.ratio() >= similarity and _decisive(own[begin:end]) == _decisive(wording):
+                changes = [f"{' '.join(own[begin + a:begin + b])} -> {' '.join(wording[c:d])}" for tag, a, b, c, d in match.get_opcodes() if tag != "equal"]
+                return {"license": name, "start": words[low + begin][1], "end": words[low + end - 1][2], "saved": saved,
+                        "likeness": match.ratio(), "changes": changes}
     return None
 
 
 def scan(text: str | None, notices: Mapping[str, str] = NOTICES) -> list[dict]:
-    """Findings of a text in order; passages are its lines, each with the two after it if a notice runs on."""
+    """Findings of a text in order, each from the first to the last word of its notice.
+
+    Every cue outside the notices found so far is looked at, first in its line and then with
+    the lines around it, as a notice may run on.
+    """
     low = (text or "").encode().lower()
     if not any(cue in low for cue in CUES):
         return []
-    found, place = [], 0
-    for line in text.split("\n"):
-        for at in re.finditer("|".join(c.decode() for c in CUES), line, re.IGNORECASE):
-            if found and place + at.start() < found[-1]["end"]:
-                continue
-            begin = max(0, at.start() - 150)
-            passage = line[begin:at.start() + 350] if len(line) > 500 else line
-            best = identify(passage, notices) or identify(text[place + begin:place + begin + 500].replace("\n", " "), notices)
-            if best:
-                found.append({"start": place + begin, "end": place + begin + len(passage), **best})
-        place += len(line) + 1
+    found, done = [], 0
+    for cue in _CUE.finditer(text):
+        if cue.start() < done:
+            continue
+        begin, end = max(done, cue.start() - 150), cue.start() + 350
+        line = max(begin, text.rfind("\n", begin, cue.start()) + 1), text.find("\n", cue.start(), end)
+        for a, b in dict.fromkeys([(line[0], line[1] if line[1] >= 0 else end), (begin, end)]):
+            if best := identify(text[a:b], notices, at=cue.start() - a):
+                done = a + best["end"]
+                found.append(best | {"start": a + best["start"], "end": done})
+                break
     return found
 
 

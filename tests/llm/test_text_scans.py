@@ -67,6 +67,14 @@ def test_every_license_line_of_the_documents_is_found(spark, sf001):
     assert len(lines) >= 4 and all(len(scan(line)) == 1 for line in lines)
 
 
+def test_several_notices_on_one_line():
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert [(f["license"], both[f["start"]:f["end"]]) for f in scan(both)] == [
+        ("MIT", "Released under the MIT License"), ("Apache-2.0", "Licensed under the Apache License, Version 2.0")]
+    long = f"{'word ' * 300}{both} Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0. {'word ' * 300}"
+    assert [f["license"] for f in scan(long)] == ["MIT", "Apache-2.0", "CC-BY-4.0", "CC-BY-NC-4.0"]
+
+
 def test_counterfactuals_protect_neutral_mentions(spark):
     rows = []
     for k in range(120):
