@@ -24,15 +24,18 @@ def word_codes(text: Column) -> Column:
 def anchors(codes: Column, k: int = K) -> Column:
     """``array<struct<place, code>>``: the places, from 0, of closed syncmers of ``k`` words, and their hashes.
 
-    A text of fewer words, but not none, is one anchor.
+    A text with words but no such run, as those of under ``2 * k - 2`` words may be, is one anchor as a whole.
     """
     def chosen(i: Column) -> Column:
         least = F.array_min(F.slice(codes, i, k))
         return (least == F.get(codes, i - 1)) | (least == F.get(codes, i + (k - 2)))
 
-    places = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(codes) - (k - 1))), chosen)
-    whole = F.when(F.size(codes) == 0, F.array().cast("array<int>")).when(F.size(codes) < k, F.array(F.lit(1))).otherwise(places)
-    return F.transform(whole, lambda i: F.struct((i - 1).alias("place"), F.xxhash64(F.slice(codes, i, k)).alias("code")))
+    n = F.size(codes)
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), n - (k - 1))), chosen)
+    runs = F.transform(places, lambda i: F.struct((i - 1).alias("place"), F.xxhash64(F.slice(codes, i, k)).alias("code")))
+    whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(codes).alias("code")))
+    none = F.array().cast("array<struct<place:int,code:bigint>>")
+    return F.when(n == 0, none).when((n < k) | ((n < 2 * k - 2) & (F.size(places) == 0)), whole).otherwise(runs)
 
 
 def fingerprint(found: Column, kept: int = KEPT) -> Column:

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tessa.llm.secrets import judge, redact, starter_findings, train
-from tessa.llm.syncmers import K, anchors, document_fingerprints, word_codes
+from tessa.llm.syncmers import K, anchors, document_fingerprints, with_fingerprint, word_codes
 
 
 def test_anchors_are_closed_syncmers(spark):
@@ -20,6 +20,15 @@ def test_anchors_are_closed_syncmers(spark):
     assert len(rows[1].codes) == 2
 
 
+def test_short_texts_differ(spark):
+    texts = [" ".join(f"{a}{n}{k}" for a in "abcdefg"[:n]) for n in (5, 6, 7) for k in range(20)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = with_fingerprint(df.withColumn("codes", word_codes(F.col("text")))).collect()
+    without_run = {len(r.codes) for r in rows if not any(min(r.codes[i:i + K]) in (r.codes[i], r.codes[i + K - 1]) for i in range(len(r.codes) - K + 1))}
+    assert without_run == {5, 6, 7}
+    assert len({r.fingerprint for r in rows} - {""}) == len(texts)
+
+
 def test_edited_documents(spark, tmp_path):
     words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
     rows = [(k * 3, " ".join(words[(k * 37 + i * (k % 9 + 1)) % 100] for i in range(120))) for k in range(40)]
