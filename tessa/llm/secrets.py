@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}+={0,2})"
+CANDIDATE = r"()(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}+={0,2})"
 #: Words that speak for a secret, and for a harmless value, shortly before a candidate.
 SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
 HARMLESS_WORDS = "sha|md5|commit|checksum|digest|hash|uuid|guid|revision|build|version|etag|integrity|base64|image|order|invoice"
@@ -55,16 +55,23 @@ def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``(text_code, value, before, after)``: each distinct candidate of each distinct text with 40 characters on either side of its first place.
+    """``(text_code, value, before, after)``: the candidates of each distinct text, at every place with the 40 characters on either side.
 
     Texts are named by a hash, so repeated texts and ids need no care; null texts have no candidates.
     """
-    kept = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(1)), lambda v: v.rlike("[0-9]|[a-z][A-Z]")))
-    values = docs.select("text", kept.alias("values")).filter(F.size("values") > 0)
-    found = values.select(F.xxhash64("text").alias("text_code"), "text", F.explode("values").alias("value"))
-    at = F.expr("locate(value, text)")
-    return found.select("text_code", "value", F.substring("text", F.greatest(F.lit(1), at - 40), F.least(at - 1, F.lit(40))).alias("before"),
-                        F.substring("text", at + F.length("value"), F.lit(40)).alias("after")).dropDuplicates(["text_code", "value"])
+    mark = "\x01"
+    plain = F.translate("text", mark, " ")
+    marked = F.regexp_replace(plain, CANDIDATE, f"$1{mark}$2{mark}")
+    parts = (docs.select(F.xxhash64("text").alias("text_code"), marked.alias("marked")).filter(F.contains("marked", F.lit(mark)))
+             .select("text_code", F.split("marked", mark).alias("parts")))  # every second part is a candidate
+    ends = F.transform("parts", lambda p: F.when(F.length(p) > 80, F.concat(F.substring(p, 1, 40), F.substring(p, -40, 40))).otherwise(p))
+    # 80 parts hold 40 candidates, so 40 characters at least
+    found = parts.withColumn("ends", ends).select("text_code", F.explode(F.transform(
+        F.sequence(F.lit(2), F.size("parts") - 1, F.lit(2)),
+        lambda i: F.struct(F.get("parts", i - 1).alias("value"),
+                           F.substring(F.array_join(F.slice("ends", F.greatest(F.lit(1), i - 80), F.least(F.lit(80), i - 1)), ""), -40, 40).alias("before"),
+                           F.substring(F.array_join(F.slice("ends", i + 1, F.lit(80)), ""), 1, 40).alias("after")))).alias("c"))
+    return found.filter(F.col("c.value").rlike("[0-9]|[a-z][A-Z]")).select("text_code", "c.*").distinct()
 
 
 def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
@@ -107,7 +114,8 @@ def redact(docs: DataFrame, model: RandomForestClassificationModel, threshold: f
     ``secrets`` lists ``value`` and ``probability``, is empty for clean and for null texts, and takes
     the place of an input column of that name.
     """
-    secrets = (judge(candidates(docs), model).filter(F.col("probability") >= threshold).groupBy("text_code")
+    secrets = (judge(candidates(docs), model).filter(F.col("probability") >= threshold)
+               .groupBy("text_code", "value").agg(F.max("probability").alias("probability")).groupBy("text_code")
                .agg(F.sort_array(F.collect_list(F.struct(F.length("value").alias("size"), "value", "probability")), asc=False).alias("_found")))
     coded = docs.drop("secrets").withColumn("_code", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
     # findings grow with the corpus, so they are never broadcast

@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from tessa.llm.secrets import judge, redact, starter_findings, train
+from tessa.llm.secrets import candidates, judge, redact, starter_findings, train
 from tessa.llm.syncmers import K, anchors, document_fingerprints, with_fingerprint, word_codes
 
 
@@ -60,3 +60,13 @@ def test_forest_tells_secrets_from_harmless_values(spark):
     clean = 'The token = "[secret]" and [secret].'
     assert got == [(1, clean, 1), (1, clean, 1), (2, rows[1][1], 0), (3, "", 0), (4, "", 0), (5, rows[4][1], 0)]
     assert redact(df.limit(0), model).count() == 0
+
+
+def test_every_place_of_a_value_is_judged(spark):
+    value, model = hashlib.sha1(b"made up too").hexdigest(), train(starter_findings(spark))
+    texts = [f'in commit {value} we set token = "{value}" again', f"see https://example.org/{value}/x and sha1: {value} ok"]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.text for r in redact(df, model).collect()}
+    assert got == {0: 'in commit [secret] we set token = "[secret]" again', 1: texts[1]}
+    inside = candidates(spark.createDataFrame([(1, f"🙂x{value} then token={value}")], "doc_id int, text string")).collect()
+    assert {(r.value, r.before, r.after) for r in inside} == {(f"x{value}", "🙂", " then token=" + value[:28]), (value, (f"x{value} then token=")[-40:], "")}
