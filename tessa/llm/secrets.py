@@ -1,7 +1,8 @@
 """Secrets in documents, with a random forest that removes false positives.
 
-Every long run of letters, digits and signs that isn't a plain word is a candidate. The forest
-judges it by its length, its changes between kinds of characters, how much of it ordinary
+Every long run of letters, digits and signs that isn't a plain word is a candidate, and so is any
+value that is quoted or assigned after a word such as "password". The forest judges each place of
+a candidate by its length, its changes between kinds of characters, how much of it ordinary
 words cover, whether it is part of a path, and the words around it. Only column expressions
 and Spark's own forest are used.
 """
@@ -16,8 +17,15 @@ from pyspark.sql import functions as F
 
 CANDIDATE = r"()(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}+={0,2})"
 #: Words that speak for a secret, and for a harmless value, shortly before a candidate.
-SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
+SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!ors?\\b)|bearer"
 HARMLESS_WORDS = "sha|md5|commit|checksum|digest|hash|uuid|guid|revision|build|version|etag|integrity|base64|image|order|invoice"
+_KEY = rf"(?i:{SECRET_WORDS})[A-Za-z0-9_-]{{0,12}}+[\"']?"
+#: What leads to a value that is assigned or quoted after a secret word, and the value: all within its quotes, or up to
+#: white space without the punctuation that ends it.
+ASSIGNED = (rf"({_KEY}(?:\s{{0,3}}(?::=|=>|[=:])\s{{0,3}}|\s{{1,3}}(?=[\"']))(?i:(?:bearer|basic)\s)?(?:\"(?=[^\"\n]+\")|'(?=[^'\n]+'))?)(?!{_KEY}\s{{0,3}}[=:])"
+            r"((?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"']\S*?(?=[\"',;.)\]}]{0,3}(?:\s|$)))")
+#: Shorter secrets are only replaced where they stand alone.
+LONG = 16
 #: Ordinary words that identifiers, paths and file names are made of.
 DICTIONARY = ("about account action address application array base before bottom build button case change check class client code color common "
               "component config connection content context control count create current data date default delete description design detail device "
@@ -29,7 +37,7 @@ DICTIONARY = ("about account action address application array base before bottom
               "static status stream string style submit summary support system table target task template test text theme time title type "
               "update upload user value version video view width window world").split()
 
-FEATURES = ("length", "changes", "digits", "capitals", "variety", "hexadecimal", "dictionary", "in_path", "assigned", "quoted", "secret_word", "harmless_word")
+FEATURES = ("length", "changes", "digits", "capitals", "variety", "hexadecimal", "dictionary", "signs", "in_path", "assigned", "quoted", "secret_word", "harmless_word")
 
 
 def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -46,6 +54,7 @@ def features(value: Column, before: Column, after: Column) -> dict[str, Column]:
         "variety": F.size(F.array_distinct(F.split(value, ""))) / n,
         "hexadecimal": number(low.rlike("^[0-9a-f]+$")),
         "dictionary": 1 - F.length(F.regexp_replace(low, "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / n,
+        "signs": F.length(F.regexp_replace(value, r"[\p{L}\p{N}]", "")) / n,
         "in_path": number(before.rlike(r"[/\\.]$") | after.rlike(r"^(\.[a-z]|[/\\])") | (F.length(value) - F.length(F.translate(value, "/", "")) > 2)),
         "assigned": number(before.rlike(r"[=:]\s*[\"']?$")),
         "quoted": number(before.rlike(r"[\"']$") & after.rlike(r"^[\"']")),
@@ -61,20 +70,21 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
     mark = "\x01"
     plain = F.translate("text", mark, " ")
-    marked = F.regexp_replace(plain, CANDIDATE, f"$1{mark}$2{mark}")
-    parts = (docs.select(F.xxhash64("text").alias("text_code"), marked.alias("marked")).filter(F.contains("marked", F.lit(mark)))
-             .select("text_code", F.split("marked", mark).alias("parts")))  # every second part is a candidate
+    marked = F.explode(F.array(*(F.struct(F.regexp_replace(plain, p, f"$1{mark}$2{mark}").alias("text"), F.lit(p == ASSIGNED).alias("assigned"))
+                                 for p in (CANDIDATE, ASSIGNED))))
+    parts = (docs.select(F.xxhash64("text").alias("text_code"), marked.alias("m")).filter(F.contains("m.text", F.lit(mark)))
+             .select("text_code", "m.assigned", F.split("m.text", mark).alias("parts")))  # every second part is a candidate
     ends = F.transform("parts", lambda p: F.when(F.length(p) > 80, F.concat(F.substring(p, 1, 40), F.substring(p, -40, 40))).otherwise(p))
     # 80 parts hold 40 candidates, so 40 characters at least
-    found = parts.withColumn("ends", ends).select("text_code", F.explode(F.transform(
+    found = parts.withColumn("ends", ends).select("text_code", "assigned", F.explode(F.transform(
         F.sequence(F.lit(2), F.size("parts") - 1, F.lit(2)),
         lambda i: F.struct(F.get("parts", i - 1).alias("value"),
                            F.substring(F.array_join(F.slice("ends", F.greatest(F.lit(1), i - 80), F.least(F.lit(80), i - 1)), ""), -40, 40).alias("before"),
                            F.substring(F.array_join(F.slice("ends", i + 1, F.lit(80)), ""), 1, 40).alias("after")))).alias("c"))
-    return found.filter(F.col("c.value").rlike("[0-9]|[a-z][A-Z]")).select("text_code", "c.*").distinct()
+    return found.filter(F.col("assigned") | F.col("c.value").rlike("[0-9]|[a-z][A-Z]")).select("text_code", "c.*").distinct()
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 10_000) -> DataFrame:
     """Labelled findings ``(value, before, after, secret)`` to begin with: made-up credentials and made-up harmless values."""
     seed = F.col("id").cast("string")
     digest = F.sha1(seed)
@@ -82,7 +92,16 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     word = lambda k: F.initcap(F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(len(DICTIONARY))) + 1).cast("int")))
     pick = lambda *texts: F.element_at(F.array(*map(F.lit, texts)), (F.pmod(F.xxhash64("id"), F.lit(len(texts))) + 1).cast("int"))
     secret = pick("the token = \"", "token: ", "api_key='", "password = ", "SECRET_KEY=\"", "Authorization: Bearer ", "aws secret access key ", "credentials: ", "auth_token=")
-    kinds = [(secret, digest, 1), (secret, F.substring(coded, 1, 40), 1), (secret, F.md5(seed), 1), (secret, F.substring(coded, 5, 24), 1),
+    given = pick("password = \"", "password: ", "pwd='", "the secret: ", "token=\"", "auth_token=", "passwd=", "credentials: '", "password \"")
+    sign = F.element_at(F.array(*map(F.lit, "!@#.$%&*?")), (F.pmod(F.xxhash64("id", F.lit(5)), F.lit(9)) + 1).cast("int"))
+    size = lambda least, most: (F.pmod(F.xxhash64("id", F.lit(6)), F.lit(most - least + 1)) + least).cast("int")
+    cut = lambda text, least, most: F.substring(text, F.lit(1), size(least, most))
+    letters = F.translate(cut(digest, 3, 12), "0123456789", "aeiounrstl")  # stands for words of any language
+    kinds = [(given, F.concat(cut(coded, 2, 8), sign, F.substring(coded, 20, 4)), 1), (given, F.concat(word(1), cut(F.abs(F.xxhash64("id")).cast("string"), 1, 4), sign), 1),
+             (given, cut(digest, 6, 20), 1), (given, F.concat(F.lower(word(1)), sign, F.lower(word(2)), cut(F.abs(F.xxhash64("id")).cast("string"), 1, 3)), 1),
+             (given, letters, 0), (given, F.initcap(letters), 0), (given, F.lower(word(1)), 0), (given, word(1), 0), (given, F.concat_ws(" ", F.lower(word(1)), F.lower(word(2)), F.lower(word(3))), 0),
+             (given, pick("1", "12", "512", "4096", "${TOKEN}", "<password>", "null", "getToken()", "***"), 0),
+             (secret, digest, 1), (secret, F.substring(coded, 1, 40), 1), (secret, F.md5(seed), 1), (secret, F.substring(coded, 5, 24), 1),
              (pick("in commit ", "sha1: ", "revision = ", "the checksum "), digest, 0), (pick("md5 ", "etag: \"", "uuid ", "guid="), F.md5(seed), 0),
              (pick("src=\"/static/", "see https://example.org/", "from ./build/"), F.concat(F.lower(word(1)), F.lit("/"), F.lower(word(2)), F.lit("-"), F.substring(digest, 1, 8)), 0),
              (pick("call ", "the class ", "of the ", "token = "), F.concat(word(1), word(2), word(3), word(4)), 0),
@@ -120,8 +139,11 @@ def redact(docs: DataFrame, model: RandomForestClassificationModel, threshold: f
     coded = docs.drop("secrets").withColumn("_code", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
     # findings grow with the corpus, so they are never broadcast
     joined = coded.join(secrets.hint("merge"), F.col("_code") == F.col("text_code"), "left")
+    exact = lambda v: F.concat(F.lit(r"\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = lambda v: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), exact(v), F.lit(r"(?![\p{L}\p{N}])"))
+    any_of = F.array_join(F.transform("_found", lambda s: F.when(s["size"] < LONG, alone(s["value"])).otherwise(exact(s["value"]))), "|")
     text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(
-        F.aggregate("_found", F.col("text"), lambda t, s: F.replace(t, s["value"], F.lit(mark))))
+        F.regexp_replace("text", any_of, F.lit(mark.replace("\\", r"\\").replace("$", r"\$"))))
     values = F.coalesce(F.transform("_found", lambda s: F.struct(s["value"].alias("value"), s["probability"].alias("probability"))),
                         F.array().cast("array<struct<value:string,probability:double>>"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "secrets"), values.alias("secrets"))

@@ -70,3 +70,12 @@ def test_every_place_of_a_value_is_judged(spark):
     assert got == {0: 'in commit [secret] we set token = "[secret]" again', 1: texts[1]}
     inside = candidates(spark.createDataFrame([(1, f"🙂x{value} then token={value}")], "doc_id int, text string")).collect()
     assert {(r.value, r.before, r.after) for r in inside} == {(f"x{value}", "🙂", " then token=" + value[:28]), (value, (f"x{value} then token=")[-40:], "")}
+
+
+def test_short_passwords_with_signs(spark):
+    # made-up passwords
+    secret = {'login with password = "hu!7Kq@x" now': "hu!7Kq@x", "credentials: password: Winter.2031! and go": "Winter.2031!", "pwd='a$9\\\\E#z4' ok": "a$9\\\\E#z4"}
+    harmless = ["password: required", "la password: mirando", "token: Haus.", "The author: Smith", "tokens: 512 in all", "a password is needed", 'the secret "about this report"']
+    df = spark.createDataFrame([(t,) for t in [*secret, *harmless]], "text string")
+    got = [r.text for r in redact(df.withColumn("doc_id", F.lit(1)), train(starter_findings(spark))).collect()]
+    assert sorted(got) == sorted([*(t.replace(v, "[secret]") for t, v in secret.items()), *harmless])
