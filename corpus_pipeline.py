@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessa.llm import packing, positional_index, secrets, similar_sets, toxicity
-from tessa.session import table_dir
+from tessa.session import materialize, table_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +23,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates (five-word shingles, similarity 0.8)."""
-    copies = similar_sets.similarity_classes(docs).filter("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of near duplicates (five-word shingles, similarity 0.8): that with the smallest id.
+
+    Rows are told apart by numbers of their own, as ids may repeat or be null.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = similar_sets.similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

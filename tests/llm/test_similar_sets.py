@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import without_near_duplicates
 from tessa.llm.similar_sets import similarity_classes
 
 
@@ -44,3 +45,11 @@ def test_classes_equal_brute_force_with_small_blocks(spark):
 
 def test_empty_table(spark):
     assert similarity_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(2, a), (2, a), (1, a + " end"), (None, a), (None, b), (None, b), (3, c), (3, b + " end"), (4, ""), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in without_near_duplicates(spark, df, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a + " end"), (3, b + " end"), (3, c), (4, ""), (None, None)], key=str)
