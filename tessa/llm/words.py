@@ -141,3 +141,10 @@ def shingle_sets(texts: pa.Array, size: int, word_bytes: np.ndarray = SPACED) ->
         else:
             yield np.zeros(0, np.uint64)
         begin += n
+
+
+def strings(raw: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """UTF-8 ``raw`` cut into strings of the given byte lengths, which must add up to all of it."""
+    at = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=at[1:])
+    return pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(raw))])
