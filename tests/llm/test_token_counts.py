@@ -22,7 +22,7 @@ def test_counts_equal_the_library(spark):
     model = SentencePieceProcessor(model_file=MODEL)
     want = sorted((str(d), len((t or "").encode()), n := len(model.encode(t or "")), n > 20) for t, _, d in rows)
     df = spark.createDataFrame(rows, "text string, slice int, doc_id long").repartition(3)
-    for group in (7, 500_000):
+    for group in (7, 2_000_000):
         assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens, r.over_limit) for r in count_tokens(df, MODEL, 20, group).collect()) == want
 
 
