@@ -117,11 +117,15 @@ def fit_weights(own: list[np.ndarray], swapped: list[np.ndarray], toxic: np.ndar
     return ToxicityModel(chosen, weights, bias)
 
 
-def train(labelled: DataFrame, fairness: float = 1.0, most_rows: int = 20_000, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
-    """Fit a model to ``labelled (text, toxic)``, in one task.
+def label_sample(labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """At most ``most_rows`` of ``labels (doc_id, toxic)``, those with the smallest id hashes; nulls are left out."""
+    return labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows)
 
-    At most ``most_rows`` rows are used, those with the smallest text hashes. Rows without a
-    label are left out; without any labelled row, every text scores the same.
+
+def train(labelled: DataFrame, fairness: float = 1.0, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
+    """Fit a model to ``labelled (text, toxic)``, in one task: bound the rows, as ``label_sample`` does.
+
+    Rows without a label are left out; without any labelled row, every text scores the same.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in bounded_slices(batches):
@@ -136,12 +140,9 @@ def train(labelled: DataFrame, fairness: float = 1.0, most_rows: int = 20_000, g
         model = fit_weights(own, swapped, rows.column("toxic").to_numpy(), fairness)
         yield pa.RecordBatch.from_arrays([pa.array([model.numbers]), pa.array([model.weights]), pa.array([model.bias])], ["numbers", "weights", "bias"])
 
-    rows = (labelled.filter("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text")
-            .orderBy(F.xxhash64("text"), "toxic").limit(most_rows))
-    parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = rows.repartition(parts).mapInArrow(read, "toxic int, own binary, swapped binary")
-    fitted = sets.coalesce(1) if parts == 1 else sets.repartition(1)
-    row = fitted.mapInArrow(fit, "numbers array<long>, weights array<double>, bias double").first()
+    rows = labelled.filter("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text")
+    sets = rows.mapInArrow(read, "toxic int, own binary, swapped binary").repartition(1)
+    row = sets.mapInArrow(fit, "numbers array<long>, weights array<double>, bias double").first()
     return ToxicityModel(np.array(row.numbers, int), np.array(row.weights, float), row.bias)
 
 
@@ -169,7 +170,7 @@ def folder_model(spark: SparkSession, root: str) -> ToxicityModel:
     """Model from the folder's labelled documents, without the third held out by a checksum of the id."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").filter(~_held_out())
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return train(texts.join(labels, "doc_id"))
+    return train(texts.join(F.broadcast(label_sample(labels)), "doc_id"))  # the sample's size is bounded
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
