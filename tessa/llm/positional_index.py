@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessa.llm.words import ALPHANUMERIC, bounded_slices, word_hashes
+from tessa.llm.words import ALPHANUMERIC, bounded_slices, give_back, word_hashes
 from tessa.session import materialize, release
 
 #: Words of phrases that one search pass holds in memory; more are searched in further passes.
@@ -146,6 +146,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int | None = None,
         phrases = _windows(pa.array(texts, pa.string()), window)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            give_back()
             for batch in batches:
                 for k in range(batch.num_rows):
                     row = batch.slice(k, 1)

@@ -7,6 +7,7 @@ for all texts of a batch at once; collisions are as rare as for any 64-bit hash.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; temporary arrays take about 40 times as much memory.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -67,9 +68,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def give_back() -> None:
+    """Return memory that earlier tasks of this Python process freed; Spark keeps processes for later tasks, and they hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def bounded_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                    most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each holds about ``most`` bytes of text, or one row."""
+    give_back()
     for batch in batches:
         if batch.num_rows == 0:
             continue
