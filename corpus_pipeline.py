@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder that holds
 ``documents``, ``labels`` and ``benchmark``. Its result is written as Parquet and read again for the next.
-All stages but the last return documents with their columns unchanged.
+All stages but the last return documents with their columns unchanged. Rows are told apart by numbers of
+their own, as ids may repeat or be null, and other columns may have any name.
 """
 
 from __future__ import annotations
@@ -17,36 +18,55 @@ from tessa.llm import packing, positional_index, secrets, similar_sets, toxicity
 from tessa.session import materialize, table_dir
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that numbers the rows, stored so that the numbers stay, and its name."""
+    name = "row_number"
+    while name in (c.lower() for c in docs.columns):
+        name += "_"
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
+def _boxed(docs: DataFrame) -> DataFrame:
+    """Only ``text`` and a column ``others`` with all other columns, whose names then clash with nothing."""
+    return docs.select("text", F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others"))
+
+
+def _unboxed(boxed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return boxed.select(*(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, predicts to be toxic."""
-    return toxicity.score_toxicity(docs, toxicity.folder_model(spark, sf_dir)).filter("predicted = 0").select(docs.columns)
+    scored = toxicity.score_toxicity(_boxed(docs), toxicity.folder_model(spark, sf_dir))
+    return _unboxed(scored.filter("predicted = 0"), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates (five-word shingles, similarity 0.8): that with the smallest id.
-
-    Rows are told apart by numbers of their own, as ids may repeat or be null.
-    """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    classes = similar_sets.similarity_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = (rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    """Keep one row of each class of near duplicates (five-word shingles, similarity 0.8): that with the smallest id."""
+    rows, number = _numbered(docs)
+    ids = rows.select(F.col(number).alias("row"), "doc_id")
+    classes = similar_sets.similarity_classes(rows.select(F.col(number).alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = (ids.join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(number)))
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which 5% or more repeats the folder's benchmark items."""
-    found = positional_index.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter("contaminated"), "doc_id", "left_anti").select(docs.columns)
+    rows, number = _numbered(docs)
+    found = positional_index.contamination(rows.select(F.col(number).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias(number)), number, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; no document goes. ``n_chars`` follows the new text."""
-    clean = secrets.redact(docs, secrets.train(secrets.starter_findings(spark)))
-    changed = F.size("secrets") > 0
-    return clean.select(*(F.when(changed, F.length("text")).otherwise(F.col(c)).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
-                          for c in docs.columns))
+    clean = secrets.redact(_boxed(docs), secrets.train(secrets.starter_findings(spark)))
+    if "n_chars" in docs.columns:
+        size = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("others.n_chars")).cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("others", F.col("others").withField("n_chars", size))
+    return _unboxed(clean, docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
