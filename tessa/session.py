@@ -65,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     executor, so a lost executor never forces an earlier round to be recomputed.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tessa-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     _WRITTEN[id(written)] = path
     weakref.finalize(written, _WRITTEN.pop, id(written), None)
