@@ -15,14 +15,14 @@ for betweenness; Brandes and Pich (2007) for source sampling.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessa.operators.paths_local import EDGE_DEP, LOCAL_EDGE_LIMIT, NODE_DEP, PER_SOURCE, local_search
+from tessa.operators import path_search
 from tessa.session import materialize
 
 
@@ -118,99 +118,42 @@ class PathStats:
 
 
 def shortest_paths(nodes: DataFrame, edges: DataFrame, sources: DataFrame, by: Sequence[str] = (),
-                   dependencies: bool = True, edge_values: bool = False, batch_size: int = 2000) -> PathStats:
+                   dependencies: bool = True, edge_values: bool = False, cells: int = 2_000_000_000) -> PathStats:
     """Breadth-first search with path counts from every source, optionally with Brandes' pass.
 
-    ``sources`` is ``(*by, s)``. Node ids become dense longs first. Sources are split into
-    batches of about ``batch_size`` by hash, so the search state (one row per source and
-    reached node) stays bounded. In an undirected graph the neighbours of level d lie in
-    levels d-1, d and d+1, so a new level is the expansion of the current one, unioned
-    with the two latest levels and aggregated once: pairs already seen drop out, and the
-    full visited set is never joined. The backward pass sums each level's dependencies
-    per (source, node) the same way; per-edge values, which need the parent's path count
-    next to the child's, are computed only when ``edge_values`` is set.
+    ``sources`` is ``(*by, s)``. Many sources are searched together, as ``path_search`` describes; one pass takes as
+    many as keep its tables, with an entry per source and node, below about ``cells`` entries.
     """
     by = list(by)
     index = node_index(nodes, by)
-    adj = id_adjacency(edges, index, by)
-    src_ids = _keep(sources.select(*by, F.col("s").alias("node")).join(index, [*by, "node"])
-                    .select(F.col("_id").alias("s")))
-    total = src_ids.count()
-    per_source, node_parts, edge_parts = [], [], []
-    if total and adj.count() <= LOCAL_EDGE_LIMIT:
-        chunks = max(1, min(total, 4 * src_ids.sparkSession.sparkContext.defaultParallelism))
-        res = _keep(local_search(adj, src_ids, dependencies, edge_values, chunks))
-        per_source.append(res.filter(F.col("kind") == PER_SOURCE).select(
-            F.col("a").alias("s"), F.col("x").cast("long").alias("reached"),
-            F.col("y").cast("long").alias("total_hops")))
-        if dependencies:
-            node_parts.append(res.filter(F.col("kind") == NODE_DEP).select(
-                F.col("a").alias("v"), F.col("x").alias("dependency")))
-        if edge_values:
-            edge_parts.append(res.filter(F.col("kind") == EDGE_DEP).select(
-                "a", "b", F.col("x").alias("dependency")))
-        batches = 0
-    else:
-        batches = max(1, math.ceil(total / batch_size))
-    for batch in range(batches):
-        chosen = src_ids if batches == 1 else src_ids.filter(F.pmod(F.col("s"), F.lit(batches)) == batch)
-        levels = [_keep(chosen.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma")))]
-        prev = None
-        while True:
-            cur = levels[-1]
-            reach = (cur.join(adj.withColumnRenamed("src", "v"), ["v"])
-                     .select("s", F.col("dst").alias("v"), "sigma", F.lit(False).alias("_seen")))
-            seen = cur.select("s", "v", F.lit(0.0).alias("sigma"), F.lit(True).alias("_seen"))
-            if prev is not None:
-                seen = seen.unionAll(prev.select("s", "v", F.lit(0.0).alias("sigma"), F.lit(True).alias("_seen")))
-            new = _keep(reach.unionAll(seen).groupBy("s", "v")
-                        .agg(F.sum("sigma").alias("sigma"), F.max("_seen").alias("_old"))
-                        .filter(~F.col("_old")).drop("_old"))
-            if new.isEmpty():
-                break
-            prev = cur
-            levels.append(new)
-        hops = [lv.groupBy("s").agg(F.count("*").alias("_n")).withColumn("_d", F.lit(d))
-                for d, lv in enumerate(levels) if d > 0]
-        if hops:
-            per_source.append(_keep(_union(hops).groupBy("s").agg(
-                F.sum("_n").alias("reached"), F.sum(F.col("_n") * F.col("_d")).alias("total_hops"))))
-        if dependencies and len(levels) > 1:
-            delta = levels[-1].withColumn("delta", F.lit(0.0))
-            for d in range(len(levels) - 2, -1, -1):
-                parent = levels[d]
-                back = (delta.select("s", F.col("v").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("_q"))
-                        .join(adj.withColumnRenamed("src", "w").withColumnRenamed("dst", "v"), ["w"]))
-                if edge_values:
-                    links = _keep(back.join(parent, ["s", "v"]).select(
-                        "v", "w", (F.col("sigma") * F.col("_q")).alias("c")))
-                    edge_parts.append(_keep(links.groupBy(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b"))
-                                            .agg(F.sum("c").alias("dependency"))))
-                marks = parent.select("s", "v", "sigma", F.lit(0.0).alias("_q"))
-                summed = (back.select("s", "v", F.lit(None).cast("double").alias("sigma"), "_q")
-                          .unionAll(marks).groupBy("s", "v")
-                          .agg(F.max("sigma").alias("sigma"), F.sum("_q").alias("_q"))
-                          .filter(F.col("sigma").isNotNull()))
-                delta = _keep(summed.select("s", "v", "sigma", (F.col("sigma") * F.col("_q")).alias("delta")))
-                if d > 0:
-                    node_parts.append(_keep(delta.groupBy("v").agg(F.sum("delta").alias("dependency"))))
+    adj = path_search.packed_edges(id_adjacency(edges, index, by))
+    from tessa.operators.stats import dense_index
+    src_ids = sources.select(*by, F.col("s").alias("node")).join(index, [*by, "node"]).select(F.col("_id").alias("s"))
+    numbered = _keep(dense_index(src_ids, [], ["s"], "number"))
+    total, size = numbered.count(), max(1, index.count())
+    kind = np.float64 if dependencies or edge_values else np.uint8
+    width = path_search._width(kind)
+    at_once = max(width, cells * (1 if kind is np.float64 else 64) // size // width * width)
+    per_source, node_parts, edge_parts = [numbered.limit(0).select("number", F.lit(0).cast("long").alias("reached"), F.lit(0).cast("long").alias("total_hops"))], [], []
+    for first in range(0, total, at_once):
+        found = path_search.levels(adj, numbered.filter((F.col("number") >= first) & (F.col("number") < first + at_once)), kind)
+        per_source.append(path_search.hop_sums(found, kind))
+        if dependencies or edge_values:
+            by_node, by_edge = path_search.dependencies(found, adj, edge_values)
+            node_parts += [by_node] if by_node is not None else []
+            edge_parts += [by_edge] if by_edge is not None else []
     names = index.select(*by, "node", F.col("_id").alias("_k"))
-    if per_source:
-        per = (_union(per_source).join(names.withColumnRenamed("_k", "s"), ["s"])
-               .select(*by, F.col("node").alias("s"), "reached", "total_hops"))
-    else:
-        per = names.limit(0).select(*by, F.col("node").alias("s"), F.lit(0).cast("long").alias("reached"),
-                                    F.lit(0).cast("long").alias("total_hops"))
+    per = (_keep(_union(per_source)).join(numbered, "number").join(names.withColumnRenamed("_k", "s"), ["s"])
+           .select(*by, F.col("node").alias("s"), "reached", "total_hops"))
     node_dep = edge_dep = None
-    if dependencies and node_parts:
-        node_dep = (_union(node_parts).groupBy("v").agg(F.sum("dependency").alias("dependency"))
+    if node_parts:
+        node_dep = (_keep(_union(node_parts)).groupBy("v").agg(F.sum("dependency").alias("dependency"))
                     .join(names.withColumnRenamed("_k", "v"), ["v"]).select(*by, "node", "dependency"))
-    if dependencies and edge_parts:
+    if edge_parts:
         na = index.select(*by, F.col("node").alias("a"), F.col("_id").alias("_ia"))
         nb = index.select(F.col("node").alias("b"), F.col("_id").alias("_ib"))
-        edge_dep = (_union(edge_parts).groupBy("a", "b").agg(F.sum("dependency").alias("dependency"))
-                    .withColumnRenamed("a", "_ia").withColumnRenamed("b", "_ib")
-                    .join(na, ["_ia"]).join(nb, ["_ib"]).select(*by, "a", "b", "dependency"))
+        edge_dep = (_keep(_union(edge_parts)).groupBy(F.least("src", "dst").alias("_ia"), F.greatest("src", "dst").alias("_ib"))
+                    .agg(F.sum("dependency").alias("dependency")).join(na, ["_ia"]).join(nb, ["_ib"]).select(*by, "a", "b", "dependency"))
     return PathStats(per, node_dep, edge_dep)
 
 
@@ -237,7 +180,7 @@ def sample_sources(nodes: DataFrame, k: int, seed: int, by: Sequence[str] = ())
 
 
 def betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
-                sources: DataFrame | None = None, batch_size: int = 2000) -> DataFrame:
+                sources: DataFrame | None = None) -> DataFrame:
     """Normalised node betweenness ``(*by, node, betweenness)``.
 
     Sum over ordered pairs of distinct other nodes of the share of shortest paths through
@@ -246,7 +189,7 @@ def betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
     """
     by = list(by)
     src = sources if sources is not None else all_sources(nodes, by)
-    stats = shortest_paths(nodes, edges, src, by, dependencies=True, batch_size=batch_size)
+    stats = shortest_paths(nodes, edges, src, by, dependencies=True)
     return betweenness_from(nodes, src, stats, by)
 
 
@@ -267,12 +210,11 @@ def betweenness_from(nodes: DataFrame, src: DataFrame, stats: PathStats, by: Seq
     return joined.select(*by, "node", (F.coalesce("dependency", F.lit(0.0)) * scale).alias("betweenness"))
 
 
-def edge_betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
-                     batch_size: int = 2000) -> DataFrame:
+def edge_betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Normalised edge betweenness ``(*by, a, b, betweenness)``, divided by n(n-1); self-loops 0."""
     by = list(by)
     stats = shortest_paths(nodes, edges, all_sources(nodes, by), by, dependencies=True,
-                           edge_values=True, batch_size=batch_size)
+                           edge_values=True)
     base = edges.select(*by, "a", "b")
     if stats.edge_dependency is not None:
         base = base.join(stats.edge_dependency, [*by, "a", "b"], "left")
@@ -285,11 +227,11 @@ def edge_betweenness(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
 
 
 def average_path_length(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = (),
-                        components: DataFrame | None = None, batch_size: int = 2000) -> DataFrame:
+                        components: DataFrame | None = None) -> DataFrame:
     """Mean hops over ordered pairs of distinct nodes per component: ``(*by, component, nodes, avg_path)``."""
     by = list(by)
     comps = components if components is not None else connected_components(nodes, edges, by)
-    stats = shortest_paths(nodes, edges, all_sources(nodes, by), by, dependencies=False, batch_size=batch_size)
+    stats = shortest_paths(nodes, edges, all_sources(nodes, by), by, dependencies=False)
     return path_lengths_from(comps, stats, by)
 
 
@@ -326,8 +268,7 @@ def modularity(nodes: DataFrame, edges: DataFrame, communities: DataFrame,
     return per.groupBy(*by).agg(F.count("*").alias("communities"), F.sum(term).alias("modularity"))
 
 
-def divisive_partitions(nodes: DataFrame, edges: DataFrame, k_max: int,
-                        batch_size: int = 2000) -> dict[int, DataFrame]:
+def divisive_partitions(nodes: DataFrame, edges: DataFrame, k_max: int) -> dict[int, DataFrame]:
     """Girvan-Newman partitions for k = 1..k_max: ``{k: (node, community)}``.
 
     While there are fewer than k components, the edge of highest betweenness on the
@@ -345,7 +286,7 @@ def divisive_partitions(nodes: DataFrame, edges: DataFrame, k_max: int,
     deps = None
     while count < k_max:
         if deps is None:
-            deps = _edge_dependencies(nodes, current, batch_size)
+            deps = _edge_dependencies(nodes, current)
         top = deps.orderBy(F.desc("_score"), "a", "b").first()
         if top is None:
             break
@@ -357,16 +298,15 @@ def divisive_partitions(nodes: DataFrame, edges: DataFrame, k_max: int,
         comps = _keep(comps.filter(F.col("component") != label).unionByName(sub_comps))
         new_count = count - 1 + sub_comps.select("component").distinct().count()
         kept = deps.join(sub_nodes.withColumnRenamed("node", "a"), ["a"], "left_anti")
-        deps = _keep(kept.unionByName(_edge_dependencies(sub_nodes, sub_edges, batch_size)))
+        deps = _keep(kept.unionByName(_edge_dependencies(sub_nodes, sub_edges)))
         for k in range(count + 1, min(new_count, k_max) + 1):
             parts[k] = comps
         count = new_count
     return parts
 
 
-def _edge_dependencies(nodes: DataFrame, edges: DataFrame, batch_size: int) -> DataFrame:
-    stats = shortest_paths(nodes, edges, all_sources(nodes), dependencies=True, edge_values=True,
-                           batch_size=batch_size)
+def _edge_dependencies(nodes: DataFrame, edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    stats = shortest_paths(nodes, edges, all_sources(nodes) if sources is None else sources, dependencies=True, edge_values=True)
     base = edges.select("a", "b")
     if stats.edge_dependency is not None:
         base = base.join(stats.edge_dependency, ["a", "b"], "left")
@@ -375,6 +315,23 @@ def _edge_dependencies(nodes: DataFrame, edges: DataFrame, batch_size: int) -> D
     return base.select("a", "b", F.round(F.coalesce("dependency", F.lit(0.0)), 9).alias("_score"))
 
 
+def sampled_partition(nodes: DataFrame, edges: DataFrame, k: int, sources: int, at_once: int, seed: int) -> DataFrame:
+    """Communities ``(node, component)`` of a large graph: at least ``k``, if it has as many nodes.
+
+    Like ``divisive_partitions``, but each round estimates the edges' betweenness from ``sources`` start nodes, drawn anew, and removes
+    the ``at_once`` highest edges together (ties: smallest (a, b)). With all nodes and one edge at a time it is exact.
+    """
+    current, rounds = _keep(edges.filter("a != b").select("a", "b")), 0
+    comps = _keep(connected_components(nodes, current))
+    while comps.select("component").distinct().count() < k and not current.isEmpty():
+        scores = _keep(_edge_dependencies(nodes, current, sample_sources(nodes, sources, seed + rounds)))
+        top = _keep(top_ranked(scores.withColumn("_low", -F.col("_score")), ["_low", "a", "b"], at_once).select("a", "b"))
+        current = _keep(current.join(top, ["a", "b"], "left_anti"))
+        comps = _keep(connected_components(nodes, current))
+        rounds += 1
+    return comps
+
+
 def top_ranked(df: DataFrame, order: Sequence, r: int) -> DataFrame:
     """The ``r`` first rows by ``order`` (a total order), found by a distributed sort."""
     from tessa.operators.stats import dense_index

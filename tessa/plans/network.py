@@ -40,8 +40,7 @@ def summary_of(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None)
                       F.col("_top.node").alias("top_node"), (-F.col("_top.nd")).alias("top_degree"))
 
 
-def profile_of(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None,
-               batch_size: int = 2000) -> DataFrame:
+def profile_of(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Degree, component, path-length and betweenness summary per graph.
 
     Path lengths and betweenness come from one search from every node (per-source hop
@@ -53,7 +52,7 @@ def profile_of(nodes: DataFrame, edges: DataFrame, by: list[str] | None = None,
     sizes = G.component_sizes(comps, by).groupBy(*by).agg(
         F.count("*").alias("components"), F.max("size").alias("largest_component"))
     src = G.all_sources(nodes, by)
-    stats = G.shortest_paths(nodes, edges, src, by, dependencies=True, batch_size=batch_size)
+    stats = G.shortest_paths(nodes, edges, src, by, dependencies=True)
     paths = G.path_lengths_from(comps, stats, by).groupBy(*by).agg(
         F.avg("avg_path").alias("path_mean"), F.min("avg_path").alias("path_min"),
         F.max("avg_path").alias("path_max"))
@@ -126,6 +125,17 @@ def divisive_communities(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return final.select("node", F.col("component").alias("community"))
 
 
+def sampled_communities(spark: SparkSession, root: str, more: int = 20, sources: int = 256, share: float = 0.01, seed: int = 31) -> DataFrame:
+    """Communities by estimated edge betweenness: the graph is split until it has ``more`` communities than components.
+
+    Each round removes the given ``share`` of all edges. One row per node with its community's smallest node and its size.
+    """
+    nodes, edges = friend_graph_tables(spark, root)
+    before = G.connected_components(nodes, edges).select("component").distinct().count()
+    comps = G.sampled_partition(nodes, edges, before + more, sources, max(1, int(edges.count() * share)), seed)
+    return comps.join(G.component_sizes(comps), "component").select("node", F.col("component").alias("community"), "size")
+
+
 def partition_modularity(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     nodes, edges = friend_graph_tables(spark, root)
     parts = G.divisive_partitions(nodes, edges, k)
@@ -173,6 +183,22 @@ def preferential_baseline_graph(spark: SparkSession, root: str, replicates: int
     return G.preferential_baseline(nodes.count(), spark, replicates, seed)
 
 
+def path_metrics(nodes: DataFrame, edges: DataFrame, by: list[str]) -> DataFrame:
+    """``path_mean``, ``betweenness_mean`` and ``mean_degree`` of each graph, from distances alone.
+
+    A shortest path of h hops passes h - 1 nodes, so the nodes' betweenness adds up to the sum of (hops - 1) over all
+    ordered connected pairs, whatever the number of paths.
+    """
+    comps = G.connected_components(nodes, edges, by)
+    stats = G.shortest_paths(nodes, edges, G.all_sources(nodes, by), by, dependencies=False)
+    paths = G.path_lengths_from(comps, stats, by).groupBy(*by).agg(F.avg("avg_path").alias("path_mean"), F.sum("nodes").alias("n"))
+    inner = stats.per_source.groupBy(*by).agg(F.sum(F.col("total_hops") - F.col("reached")).alias("inner"))
+    degree = G.degrees(nodes, edges, by).groupBy(*by).agg(F.avg("degree").alias("mean_degree"))
+    n = F.col("n")
+    between = F.when(n < 3, F.lit(0.0)).otherwise(F.coalesce("inner", F.lit(0)) / (n * (n - 1) * (n - 2)))
+    return paths.join(inner, by, "left").join(degree, by).select(*by, "path_mean", between.alias("betweenness_mean"), "mean_degree")
+
+
 BASELINE_METRICS = ["path_mean", "betweenness_mean", "mean_degree"]
 
 
@@ -188,8 +214,8 @@ def baseline_comparison(spark: SparkSession, root: str, model: str = "uniform",
         raise ValueError(f"unknown baseline model {model!r}")
     base = G._keep(base)
     base_nodes = G._keep(G.graph_nodes(base, ["graph_id"]))
-    reps = profile_of(base_nodes, base, ["graph_id"])
-    observed = profile_of(nodes, edges)
+    reps = path_metrics(base_nodes, base, ["graph_id"])
+    observed = path_metrics(nodes.withColumn("graph_id", F.lit(0)), edges.withColumn("graph_id", F.lit(0)), ["graph_id"])
     long_reps = reps.select("graph_id", F.explode(F.array(*[
         F.struct(F.lit(mt).alias("metric"), F.col(mt).cast("double").alias("value"))
         for mt in BASELINE_METRICS])).alias("x")).select("graph_id", "x.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from tessa.operators import graph as G
+from tessa.operators import path_search
 from tessa.operators.stats import bootstrap_interval
 from tessa.plans import network
 
@@ -90,12 +91,15 @@ def test_bridge_removed_and_modularity(spark):
     assert math.isclose(q.modularity, 5 / 14) and q.communities == 2
 
 
-def test_betweenness_matches_brute_force(spark):
+@pytest.mark.parametrize(("part", "edges"), [(4096, 32_768), (5, 7)])
+def test_betweenness_matches_brute_force(spark, monkeypatch, part, edges):
+    monkeypatch.setattr(path_search, "PART", part)
+    monkeypatch.setattr(path_search, "EDGES", edges)
     rng = random.Random(3)
     pairs = [(str(rng.randrange(14)), str(rng.randrange(14))) for _ in range(30)] + [("20", "21"), ("22", "22")]
     nodes, edges = make(spark, pairs)
     _, btw, ebtw = brute_force(pairs)
-    got = {r.node: r.betweenness for r in G.betweenness(nodes, edges, batch_size=5).collect()}
+    got = {r.node: r.betweenness for r in G.betweenness(nodes, edges).collect()}
     assert got.keys() == btw.keys()
     assert all(math.isclose(got[k], btw[k], abs_tol=1e-12) for k in btw)
     egot = {(r.a, r.b): r.betweenness for r in G.edge_betweenness(nodes, edges).collect()}
@@ -103,6 +107,26 @@ def test_betweenness_matches_brute_force(spark):
     assert all(math.isclose(egot[k], ebtw[k], abs_tol=1e-12) for k in ebtw)
 
 
+def test_sampled_communities_with_all_nodes_equal_the_exact_ones(spark):
+    nodes, edges = make(spark, TRIANGLES + [("x", "y"), ("y", "y")])
+    exact = {tuple(r) for r in G.divisive_partitions(nodes, edges, 3)[3].select("node", "component").collect()}
+    assert {tuple(r) for r in G.sampled_partition(nodes, edges, 3, sources=100, at_once=1, seed=1).select("node", "component").collect()} == exact
+    few = G.sampled_partition(nodes, edges, 4, sources=3, at_once=2, seed=1)
+    assert few.count() == 8 and few.select("component").distinct().count() >= 4
+
+
+def test_metrics_from_distances_equal_brute_force(spark):
+    rng = random.Random(8)
+    pairs = [(str(rng.randrange(20)), str(rng.randrange(20))) for _ in range(26)] + [("30", "31"), ("32", "32")]
+    nodes, edges = make(spark, pairs)
+    dist, btw, _ = brute_force(pairs)
+    got = network.path_metrics(nodes.withColumn("g", F.lit(1)), edges.withColumn("g", F.lit(1)), ["g"]).first()
+    components = {frozenset(d) for d in dist.values()}
+    means = [sum(sum(dist[s].values()) for s in c) / max(1, len(c) * (len(c) - 1)) for c in components]
+    assert math.isclose(got.path_mean, sum(means) / len(means)) and math.isclose(got.betweenness_mean, sum(btw.values()) / len(btw))
+    assert math.isclose(got.mean_degree, 2 * edges.count() / len(dist))
+
+
 def test_degrees_sum_to_twice_edges(spark, sf001):
     deg = network.node_degrees(spark, sf001)
     m = network.friend_graph(spark, sf001).count()
