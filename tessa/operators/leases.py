@@ -60,7 +60,7 @@ def latest_identity(entity: DataFrame) -> DataFrame:
     newest = keep_first(rows, ["leasingentityid"], [
         F.col("validfrom").desc(), F.col("income").desc_nulls_last(), F.col("sourcekey").asc()])
     return newest.select("leasingentityid", "validfrom", "income", "source", "sourcekey",
-                         F.trim(F.split_part("sourcekey", F.lit("*"), F.lit(4))).alias("household"))
+                         F.regexp_replace(F.split_part("sourcekey", F.lit("*"), F.lit(4)), r"^\s+|\s+$", "").alias("household"))
 
 
 def household_members(holders: DataFrame, relation: DataFrame) -> DataFrame:

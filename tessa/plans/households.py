@@ -245,7 +245,7 @@ WHERE l.leasestartdate < DATE '2025-01-01' AND l.leasestartdate IS NOT NULL AND
 """
 
 LATEST_IDENTITY_SQL = """
-SELECT leasingentityid, validfrom, income, source, sourcekey, trim(split_part(sourcekey, '*', 4)) AS household
+SELECT leasingentityid, validfrom, income, source, sourcekey, trim(split_part(sourcekey, '*', 4), ' \t\n\r\f\v') AS household
 FROM (SELECT *, row_number() OVER (PARTITION BY leasingentityid ORDER BY validfrom DESC, income DESC NULLS LAST,
                                    sourcekey ASC) AS rn
       FROM leasing_entity WHERE activeind = 1 AND dl_iscurrent = 1) WHERE rn = 1

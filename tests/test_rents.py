@@ -67,3 +67,9 @@ def test_conform_and_stamp(spark):
                 _dt.date(2025, 1, 1), "date")
     assert out.columns == ["a", "name", "load_date"]
     assert tuple(out.first()) == (1, "x", _dt.date(2025, 1, 1))
+
+
+def test_source_names_with_any_white_space_around(spark):
+    names = spark.createDataFrame([("\tYardi \n",), (" REALPAGE",), ("mri\r\n",), ("other",), (None,)], "source string")
+    got = [r[0] for r in names.select(rents.source_family_expr(F.col("source"))).collect()]
+    assert got == ["Yardi", "Onesite", "MRI", None, None]
