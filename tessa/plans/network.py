@@ -125,7 +125,7 @@ def divisive_communities(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return final.select("node", F.col("component").alias("community"))
 
 
-def sampled_communities(spark: SparkSession, root: str, more: int = 20, sources: int = 256, share: float = 0.01, seed: int = 31) -> DataFrame:
+def sampled_communities(spark: SparkSession, root: str, more: int = 5, sources: int = 256, share: float = 0.15, seed: int = 31) -> DataFrame:
     """Communities by estimated edge betweenness: the graph is split until it has ``more`` communities than components.
 
     Each round removes the given ``share`` of all edges. One row per node with its community's smallest node and its size.
