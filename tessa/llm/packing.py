@@ -135,12 +135,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, room: int =
         order, sequence, offset = [], [], []
         for k, own in enumerate(exchange(best_fit(lengths, room), lengths, room)):
             order += own
-            sequence += [int(table["block"].iloc[0]) * block * 4 + k] * len(own)
+            sequence += [(int(table["block"].iloc[0]) << 32) + k] * len(own)
             offset += [0, *np.cumsum([lengths[i] for i in own])[:-1]]
         return table.iloc[order].drop(columns="block").assign(sequence_id=sequence, offset=offset)
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    packed = (short.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, blocks))))
+    # dealt by row, so that equal pieces don't all meet in one block
+    packed = (short.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(1, blocks))))
               .groupBy("block").applyInPandas(pack, schema))
     full = (pieces.filter(F.col("length") == room)
             .select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))

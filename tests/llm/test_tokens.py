@@ -68,6 +68,12 @@ def test_packing_keeps_every_token(docs):
     assert pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_many_equal_rows_never_overfill_a_sequence(spark):
+    rows = spark.createDataFrame([(1, "word " * 300)] * 60, "doc_id long, text string")
+    fills = pack_documents(rows, TOKENIZER, room=512, block=8).groupBy("sequence_id").sum("length").collect()
+    assert len(fills) == 60 and {r[1] for r in fills} == {301}
+
+
 def test_exchanges_empty_sequences():
     assert len(exchange([[0, 1], [2, 3], [4, 5]], [6, 1, 6, 1, 3, 3], 10)) == 2
     rng = random.Random(1)
