@@ -183,7 +183,7 @@ def prior_state(holders: DataFrame, entity: DataFrame, relation: DataFrame,
                              F.nullif(F.trim("priorstate"), F.lit("")).alias("priorstate"),
                              "leasingentitysource")
     newest = keep_first(versions, ["leasingentityid"], [
-        F.col("validfrom").desc(), F.col("priorstate").asc_nulls_last()])
+        F.col("validfrom").desc(), F.col("priorstate").asc_nulls_last(), F.col("leasingentitysource").asc_nulls_last()])
     stated = newest.filter(F.col("priorstate").isNotNull()).select(
         F.col("leasingentityid").alias("from_id"), "priorstate", F.col("validfrom").alias("from_validfrom"))
     tenants = (newest.filter(F.lower(F.left(F.col("leasingentitysource"), F.lit(1))) == related_prefix.lower())
@@ -197,46 +197,6 @@ def prior_state(holders: DataFrame, entity: DataFrame, relation: DataFrame,
                          "leasingentityid", "left"))
 
 
-def rent_roll_keys(rent_roll: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Rent-roll rows keyed by business id, building, unit and lease start.
-
-    ``rent_roll`` has (community_name, building, unit_number, lease_start_date,
-    lease_end_date, effective_rent, renewal); ``mapping`` has (propertyname, bu). The
-    community is matched to a property name case-insensitively; a building of ``N/A``
-    counts as empty. Rows that find no business id are dropped.
-    """
-    m = mapping.select(F.lower(F.col("propertyname")).alias("_name"), "bu").distinct()
-    rr = rent_roll.withColumn("_name", F.lower(F.col("community_name")))
-    building = F.when(F.col("building") == "N/A", F.lit("")).otherwise(F.coalesce(F.col("building"), F.lit("")))
-    return (rr.join(m, "_name").filter(F.col("bu").isNotNull())
-            .select("bu", building.alias("building"), F.col("unit_number").alias("unitname"),
-                    F.col("lease_start_date").alias("leasestartdate"),
-                    F.col("lease_end_date").alias("leaseenddate"), "effective_rent", "renewal").distinct())
-
-
-def reconcile_rent(leases: DataFrame, keyed_roll: DataFrame,
-                   keys: Sequence[str] = ("bu", "unitname", "leasestartdate")) -> DataFrame:
-    """Effective rent and renewal from the rent roll, one row per holder.
-
-    ``leases`` has (leasingentityid, bu, unitname, leasestartdate, leaseenddate, rent,
-    leaserateamount, renewallease). Rows without a business id are dropped. The rent roll
-    is matched on ``keys`` (add ``leaseenddate`` for the strict form); per holder the
-    highest effective rent wins (NULL last, then the earliest start). ``rent`` becomes the
-    effective rent, else the lease's rent, else the charge rent; ``renewal`` is the rent
-    roll's, else the lease's.
-    """
-    roll = keyed_roll.select(*keys, "effective_rent", F.col("renewal").alias("_rr_renewal"))
-    joined = leases.filter(F.col("bu").isNotNull()).join(roll, list(keys), "left")
-    best = keep_first(joined, ["leasingentityid"], [
-        F.col("effective_rent").desc_nulls_last(), F.col("leasestartdate").asc_nulls_last(),
-        F.col("unitname").asc_nulls_last()])
-    return best.select(
-        *[c for c in leases.columns if c not in ("rent", "renewallease")],
-        "effective_rent",
-        F.coalesce(F.col("effective_rent"), F.col("rent"), F.col("leaserateamount")).alias("rent"),
-        F.coalesce(F.col("_rr_renewal"), F.col("renewallease")).alias("renewal"))
-
-
 def members_by_name(lease: DataFrame, units: DataFrame, props: DataFrame, entity: DataFrame,
                     names: DataFrame, relation: DataFrame,
                     relation_type: str = "household contact") -> DataFrame:

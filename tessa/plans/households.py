@@ -1,10 +1,6 @@
-"""Household income view: residents, households, first leases, rents, tenure and prior state.
+"""Households: eligible holders, members, totals, first leases with rents, tenure and prior state.
 
-The view answers, per business id, unit name and lease start: who holds the lease, what
-the household earns (annualised against the rent), how long it stayed, whether it renewed
-and where it came from. Every stage is a registered job of its own so that each can be
-checked and reused; ``household_view_publish`` publishes all of them as views in
-dependency order.
+Every step is a job of its own, so that each can be checked and reused; ``household_view`` brings them together.
 
 Scale notes: the only large inputs are ``unit_snapshot`` (reduced to one row per unit or
 per unit-property pair before any join) and ``lease``; everything else is keyed by entity
@@ -21,21 +17,12 @@ from pyspark.sql import functions as F
 
 from tessa.operators import leases as L
 from tessa.operators.tables import keep_first
-from tessa.plans.rents import source_family_expr
 from tessa.session import table_dir
 from tessa.sources.readers import read_table
-from tessa.sources.sinks import overwrite_table, publish_views
+from tessa.sources.sinks import overwrite_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
-VIEW_COMMENT = "UPDATE: DAILY SOURCE: INTERNAL DATA"
-
-# Output columns of the household income view, in order.
-VIEW_COLUMNS = ["BU", "UNITID", "UNITNAME", "LEASINGENTITYID", "MOVEINDATE", "LEASESTARTDATE",
-                "LEASEENDDATE", "MOVEOUTDATE", "INCOME", "bonus", "Incomes Adjusted(HH)",
-                "BEDROOMCOUNT", "RESIDENTCOUNT", "roommateFlag", "rent", "RENEWAL", "RENEWED",
-                "DURATION", "PMS", "PRIORSTATE", "STATE"]
-
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
@@ -55,14 +42,13 @@ def totals_of(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return L.household_totals(members_of(spark, root, as_of), entity)
 
 
-def lease_unit_rate_of(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """First lease of each household with unit, property version and earliest rent charge.
+def lease_unit_rate_of(spark: SparkSession, root: str, totals: DataFrame) -> DataFrame:
+    """First lease of each household in ``totals`` with unit, property version and earliest rent charge.
 
     One row per business id, unit name, lease start and holder: the newest property
     version wins (open validity first), then the lower household income.
     """
     lease, units, props, rates = _tables(spark, root, "lease", "unit_snapshot", "property_asset", "lease_rate")
-    totals = totals_of(spark, root, as_of)
     first = L.first_lease(lease, extra=["renewallease", "alternativerent"])
     households = totals.join(first.withColumnRenamed("leasingentityid", "holder_id"), "holder_id", "left")
     unit = L.unit_attributes(units)
@@ -71,7 +57,8 @@ def lease_unit_rate_of(spark: SparkSession, root: str, as_of: dt.date) -> DataFr
     joined = (households.join(unit, "unitid", "left").join(versions, "propertyassetid", "left")
               .join(rate, "leaseid", "left"))
     best = keep_first(joined, ["bu", "unitname", "leasestartdate", "holder_id"], [
-        F.col("validto").desc_nulls_first(), F.col("income").asc_nulls_first(), F.col("propertyassetid").asc_nulls_last()])
+        F.col("validto").desc_nulls_first(), F.col("income").asc_nulls_first(), F.col("propertyassetid").asc_nulls_last(),
+        F.col("propertyname").asc_nulls_last(), F.col("state").asc_nulls_last()])
     return best.select(
         F.col("holder_id").alias("leasingentityid"), "leaseid", "bu", "propertyname", "state", "unitname",
         "unitid", "bedroomcount", "bathroomcount", "moveindate", "leasestartdate", "leaseenddate", "moveoutdate",
@@ -79,35 +66,6 @@ def lease_unit_rate_of(spark: SparkSession, root: str, as_of: dt.date) -> DataFr
         F.col("alternativerent").alias("rent"), "leaserateamount", "validto")
 
 
-def household_view_frame(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """The 21-column household income view as one plan."""
-    lease, entity, rel = _tables(spark, root, "lease", "leasing_entity", "entity_relation")
-    pi = lease_unit_rate_of(spark, root, as_of).filter(F.col("bu").isNotNull())
-    one = keep_first(pi, ["leasingentityid"], [F.col("leasestartdate").asc_nulls_last(), F.col("bu").asc(),
-                                               F.col("unitname").asc_nulls_last()])
-    ten = L.tenure(lease, as_of).select(
-        "leasingentityid", F.col("first_movein").alias("t_movein"), F.col("last_start").alias("t_start"),
-        F.col("duration").alias("t_duration"))
-    holders = one.select("leasingentityid")
-    prior = L.prior_state(holders, entity, rel).select("leasingentityid", F.col("priorstate").alias("p_state"))
-    td = one.join(ten, "leasingentityid", "left").join(prior, "leasingentityid", "left")
-    rent = F.coalesce(F.col("rent"), F.col("leaserateamount"))
-    gap = F.when(F.abs(F.datediff(F.col("leasestartdate"), F.col("t_movein"))) > 7, "Y").otherwise("N")
-    view = td.select(
-        F.col("bu").alias("BU"), F.col("unitid").alias("UNITID"), F.col("unitname").alias("UNITNAME"),
-        F.col("leasingentityid").alias("LEASINGENTITYID"), F.col("t_movein").alias("MOVEINDATE"),
-        F.col("leasestartdate").alias("LEASESTARTDATE"), F.col("leaseenddate").alias("LEASEENDDATE"),
-        F.col("moveoutdate").alias("MOVEOUTDATE"), F.col("income").alias("INCOME"), F.col("bonus"),
-        L.annualize_income(F.col("income"), F.col("bonus"), rent).alias("Incomes Adjusted(HH)"),
-        F.col("bedroomcount").alias("BEDROOMCOUNT"), F.col("residentcount").alias("RESIDENTCOUNT"),
-        F.col("roommateflag").alias("roommateFlag"), rent.alias("rent"),
-        F.coalesce(F.col("renewallease"), gap).alias("RENEWAL"),
-        F.when(F.col("t_start") > F.col("leasestartdate"), 1).otherwise(0).alias("RENEWED"),
-        F.col("t_duration").alias("DURATION"), source_family_expr(F.col("source")).alias("PMS"),
-        F.col("p_state").alias("PRIORSTATE"), F.col("state").alias("STATE"))
-    return keep_first(view, ["BU", "UNITNAME", "LEASESTARTDATE"], [F.col("LEASINGENTITYID").asc_nulls_last()])
-
-
 # ---- registered reports -------------------------------------------------------------
 
 def eligible_leases(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -138,7 +96,7 @@ def first_lease(spark: SparkSession, root: str) -> DataFrame:
 
 def lease_unit_rate(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """First lease with unit, newest property version and earliest rent charge."""
-    return lease_unit_rate_of(spark, root, as_of)
+    return lease_unit_rate_of(spark, root, totals_of(spark, root, as_of))
 
 
 def tenure_summary(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -164,33 +122,6 @@ def prior_state(spark: SparkSession, root: str) -> DataFrame:
     return L.prior_state(holders, entity, rel)
 
 
-def household_income_view(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The 21-column household income view."""
-    return household_view_frame(spark, root, as_of)
-
-
-def household_view_publish(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
-                           name: str = "household_income_vw") -> DataFrame:
-    """Create or replace the household view, after the stage views it selects from.
-
-    The stages are registered as views first (holders, members, totals, first leases with
-    rent, tenure, prior state); the published view has its column list and refresh comment.
-    """
-    stages = {
-        f"{name}_eligible": eligible_leases(spark, root, as_of),
-        f"{name}_members": household_members(spark, root, as_of),
-        f"{name}_totals": household_totals(spark, root, as_of),
-        f"{name}_lease_unit_rate": lease_unit_rate(spark, root, as_of),
-        f"{name}_tenure": tenure_summary(spark, root, as_of),
-        f"{name}_rows": household_view_frame(spark, root, as_of),
-    }
-    for view, frame in stages.items():
-        frame.createOrReplaceTempView(view)
-    cols = ", ".join(f"`{c}`" for c in VIEW_COLUMNS)
-    publish_views(spark, [(name, VIEW_COLUMNS, VIEW_COMMENT, f"SELECT {cols} FROM `{name}_rows`")])
-    return spark.table(name)
-
-
 CHECKED_KEYS = {"lease": ["leaseid", "leasingentityid"], "leasing_entity": ["leasingentityid"],
                 "entity_relation": ["primaryleid", "relatedleid"], "lease_rate": ["leaseid"]}
 
@@ -315,6 +246,42 @@ SELECT t.holder_id, t.income, t.bonus, f.alternativerent AS rent,
 FROM t LEFT JOIN f ON t.holder_id = f.leasingentityid
 """
 
+def lease_unit_rate_sql(totals: str) -> str:
+    """First leases with unit, property version and charge for the households that a query gives."""
+    codes = ", ".join(f"'{code}'" for code in L.RENT_CODES)
+    return f"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY leasingentityid ORDER BY leasestartdate NULLS LAST, leaseid) AS rn
+           FROM lease WHERE leasestatus IN ('0', '1', '2', '3', '4')) WHERE rn = 1),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY unitid ORDER BY etlcreateddate DESC, dl_loadts DESC, unitname NULLS LAST,
+        propertyassetid NULLS FIRST) AS rn FROM unit_snapshot) WHERE rn = 1),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY leaseid ORDER BY ratestartdate NULLS LAST, leaserateamount DESC NULLS LAST) AS rn
+      FROM lease_rate WHERE lower(leaseratetypename) IN ({codes})) WHERE rn = 1)
+SELECT t.holder_id AS leasingentityid, f.leaseid, p.bu, p.propertyname, p.state, u.unitname, f.unitid, u.bedroomcount, u.bathroomcount,
+       f.moveindate, f.leasestartdate, f.leaseenddate, f.moveoutdate, f.renewallease, t.income, t.bonus, t.residentcount, u.source,
+       t.roommateflag, f.alternativerent AS rent, c.leaserateamount, p.validto
+FROM ({totals}) t LEFT JOIN f ON f.leasingentityid = t.holder_id LEFT JOIN u ON u.unitid = f.unitid
+LEFT JOIN property_asset p ON p.propertyassetid = u.propertyassetid LEFT JOIN c ON c.leaseid = f.leaseid
+QUALIFY row_number() OVER (PARTITION BY p.bu, u.unitname, f.leasestartdate, t.holder_id ORDER BY p.validto DESC NULLS FIRST,
+                           t.income NULLS FIRST, p.propertyassetid NULLS LAST, p.propertyname NULLS LAST, p.state NULLS LAST) = 1
+"""
+
+
+LEASE_UNIT_RATE_SQL = lease_unit_rate_sql(HOUSEHOLD_TOTALS_SQL)
+
+PRIOR_STATE_SQL = """
+WITH newest AS (SELECT * FROM (
+       SELECT leasingentityid, validfrom, nullif(trim(priorstate), '') AS priorstate, leasingentitysource, row_number() OVER (
+              PARTITION BY leasingentityid ORDER BY validfrom DESC, nullif(trim(priorstate), '') NULLS LAST, leasingentitysource NULLS LAST) AS rn
+       FROM leasing_entity) WHERE rn = 1),
+passed AS (SELECT n.leasingentityid AS from_id, n.priorstate, n.validfrom, max(r.relatedleid) AS to_id
+           FROM newest n JOIN entity_relation r ON r.primaryleid = n.leasingentityid
+           JOIN newest t ON t.leasingentityid = r.relatedleid AND lower(t.leasingentitysource[1]) = 't'
+           WHERE n.priorstate IS NOT NULL GROUP BY ALL),
+best AS (SELECT * FROM passed QUALIFY row_number() OVER (PARTITION BY to_id ORDER BY validfrom DESC, from_id) = 1)
+SELECT h.leasingentityid, b.priorstate, b.from_id AS source_entity_id
+FROM (SELECT DISTINCT leasingentityid FROM lease WHERE leasingentityid IS NOT NULL) h LEFT JOIN best b ON b.to_id = h.leasingentityid
+"""
+
 LEASE_TABLES_LOAD_SQL = """
 SELECT 'lease' AS "table", 'rows' AS "check", count(*) AS n FROM lease
 UNION ALL SELECT 'lease', 'repeated_rows', (SELECT count(*) FROM lease) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lease))

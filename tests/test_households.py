@@ -9,7 +9,7 @@ from tessa.operators import leases as L
 from tessa.plans import households
 
 ORACLE_JOBS = ["eligible_leases", "latest_identity", "household_members", "household_totals",
-               "first_lease", "tenure_summary", "annualized_income", "lease_tables_load"]
+               "first_lease", "tenure_summary", "annualized_income", "lease_tables_load", "lease_unit_rate", "prior_state"]
 
 
 @pytest.mark.parametrize("name", ORACLE_JOBS)
@@ -52,37 +52,6 @@ def test_members_hand_case(spark):
     assert got == [(1, 2, "Self"), (1, 3, "Roommate"), (4, 4, None)]
 
 
-def test_view_has_one_row_per_unit_start(spark, sf001):
-    view = households.household_view_publish(spark, sf001)
-    assert view.columns == households.VIEW_COLUMNS
-    n = view.count()
-    assert n > 0
-    assert view.select("BU", "UNITNAME", "LEASESTARTDATE").distinct().count() == n
-    assert view.filter(F.col("BU").isNull()).count() == 0
-
-
-def test_reconcile_rent_hand_case(spark):
-    # made-up rent roll and mapping rows for the test
-    roll = spark.createDataFrame([
-        ("Oak Court", "N/A", "101", dt.date(2024, 1, 1), dt.date(2025, 1, 1), Decimal("1500.00"), "Y"),
-        ("OAK COURT", "N/A", "101", dt.date(2024, 1, 1), dt.date(2025, 1, 1), Decimal("1450.00"), None),
-        ("Elm Place", "B", "7", dt.date(2023, 5, 1), dt.date(2024, 5, 1), Decimal("900.00"), "N"),
-        ("Unknown", "", "1", dt.date(2023, 5, 1), None, Decimal("1.00"), "N")],
-        "community_name string, building string, unit_number string, lease_start_date date, "
-        "lease_end_date date, effective_rent decimal(18,2), renewal string")
-    mapping = spark.createDataFrame([("oak court", "000001"), ("Elm Place", "000002")], "propertyname string, bu string")
-    keyed = L.rent_roll_keys(roll, mapping)
-    assert keyed.count() == 3
-    leases = spark.createDataFrame([
-        (1, "000001", "101", dt.date(2024, 1, 1), dt.date(2025, 1, 1), Decimal("1400.00"), None, "N"),
-        (2, "000002", "9", dt.date(2023, 5, 1), dt.date(2024, 5, 1), None, Decimal("880.00"), None),
-        (3, None, "1", dt.date(2023, 5, 1), None, Decimal("1.00"), None, "Y")],
-        "leasingentityid long, bu string, unitname string, leasestartdate date, leaseenddate date, "
-        "rent decimal(18,2), leaserateamount decimal(18,2), renewallease string")
-    got = {r.leasingentityid: (r.rent, r.renewal) for r in L.reconcile_rent(leases, keyed).collect()}
-    assert got == {1: (Decimal("1500.00"), "Y"), 2: (Decimal("880.00"), None)}
-
-
 def test_members_by_name_hand_case(spark):
     # made-up entities, names and relations for the test
     lease = spark.createDataFrame([(10, 100)], "leasingentityid long, unitid long")
