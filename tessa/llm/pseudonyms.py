@@ -124,7 +124,8 @@ def _date(text: str, key: bytes, undo: bool) -> str | None:
 
 #: Formats in the order in which they are looked for, each with its pattern and replacement; a value that fails its check stays.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "email": (r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
+    # Names, host labels and hosts have bounded lengths, so long runs of letters take time in proportion.
+    "email": (r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,63}", _email),
     "date": (r"(?<![\d.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d-])", _date),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])", _phone),
