@@ -41,11 +41,32 @@ _SCOPES = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "
 NOTICES |= {f"CC-{short}-{version}": f"This work is licensed under a Creative Commons {long} {version} {scope} License.\n\nLicensed under CC {short} {version}."
             for short, long in _TERMS.items() for version, scope in _SCOPES.items()}
 
+NOTICES |= {
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+           "the above copyright notice and this permission notice appear in all copies.",
+    "GFDL-1.3": "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+                "Version 1.3 or any later version published by the Free Software Foundation.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+}
+
+#: Headers of source files under the GNU licenses, and short names as they stand in headings and after "licensed under the".
+_GNU = {"GPL-3.0": ("General", 3), "GPL-2.0": ("General", 2), "LGPL-3.0": ("Lesser General", 3), "AGPL-3.0": ("Affero General", 3)}
+_NAMES = {"MIT": "MIT License", "Apache-2.0": "Apache License 2.0", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License",
+          "BSD-3-Clause": "BSD 3-Clause License", "MPL-2.0": "Mozilla Public License 2.0"}
+for _id in NOTICES:
+    NOTICES[_id] += f"\n\nSPDX-License-Identifier: {_id}"
+    if _id in _GNU:
+        NOTICES[_id] += "-only\n\nSPDX-License-Identifier: {0}-or-later\n\nSPDX-License-Identifier: {0}".format(_id)
+        NOTICES[_id] += ("\n\nThis program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+                         "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.").format(*_GNU[_id])
+    if _id in _NAMES:
+        NOTICES[_id] += f"\n\nLicensed under the {_NAMES[_id]}.\n\n{_NAMES[_id]}"
+
 #: Words that tell licenses of almost the same wording apart.
 DECISIVE = {"by", "sa", "nd", "nc", "sharealike", "noderivatives", "noncommercial", "lesser", "affero"}
 
 #: A passage is only compressed if it holds one of these.
-CUES = (b"licen", b"permission is", b"redistribution and use", b"copyright and related")
+CUES = (b"licen", b"permission is", b"permission to use", b"redistribution and use", b"copyright and related")
 _CUE = re.compile("|".join(c.decode() for c in CUES), re.IGNORECASE)
 
 

@@ -1,6 +1,7 @@
 """Pseudonyms, license notices and toxicity on small texts; names, numbers and insults are made up for the tests."""
 
 import datetime as dt
+import time
 
 import pyarrow as pa
 
@@ -32,6 +33,14 @@ def test_values_keep_their_format_and_come_back():
     assert replace_values(new, KEY, undo=True)[0] == text.replace("An.Na", "an.na")
 
 
+def test_long_runs_take_little_time():
+    start = time.process_time()
+    for text in ("a" * 1_000_000, "a." * 500_000 + "@", "a@" + "b" * 1_000_000 + ".com", "x@" + "b." * 500_000):
+        assert replace_values(f"{text} 123", KEY)[1] == {}
+    assert time.process_time() - start < 30
+    assert replace_values("a" * 1_000_000 + " .b_c@d-e.f.org.", KEY)[1] == {"email": 1}
+
+
 def test_pseudonyms_link_documents(spark):
     df = spark.createDataFrame([(1, "x a@b.org", "y"), (2, "a@b.org", "y"), (3, None, None), (4, "", "z")], "doc_id long, text string, replaced string")
     got = {r.doc_id: (r.text, r.replaced) for r in pseudonymise(df, KEY).collect()}
@@ -52,6 +61,22 @@ def test_license_notices(spark):
     assert license_findings(df.limit(0)).count() == 0
 
 
+def test_usual_wordings_are_found():
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    texts = {gpl.format(3): "GPL-3.0", gpl.format(2): "GPL-2.0", gpl.format(3).replace("General", "Lesser General"): "LGPL-3.0",
+             gpl.format(3).replace("General", "Affero General"): "AGPL-3.0", "Licensed under the MIT license.": "MIT", "MIT License": "MIT",
+             "Apache License 2.0": "Apache-2.0", "Released under the BSD 2-Clause License.": "BSD-2-Clause", "BSD 3-Clause License": "BSD-3-Clause",
+             "ISC License": "ISC", "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+             "SPDX-License-Identifier: CC-BY-NC-4.0": "CC-BY-NC-4.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+             "the above copyright notice and this permission notice appear in all copies.": "ISC",
+             "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3 "
+             "or any later version published by the Free Software Foundation;": "GFDL-1.3"}
+    assert {text: [f["license"] for f in scan(f"Text.\n{text}\nMore text.")] for text in texts} == {text: [name] for text, name in texts.items()}
+    assert scan("The permission to use the pool ends in May, and so does the fishing license.") == []
+
+
 def test_creative_commons_terms_are_told_apart():
     for terms, name in {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivs", "BY-SA": "Attribution-ShareAlike",
                         "BY-NC-SA": "Attribution-Non-Commercial-Share-Alike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
