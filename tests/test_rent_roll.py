@@ -1,8 +1,12 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from tessa.operators.stats import grouped_quantiles
 from tessa.plans import rent_roll
+from tessa.sources.readers import read_table
 
 REPORTS = ["lease_trade_out", "rent_roll_report", "income_distribution", "household_rent_reconciled",
            "household_members_by_name", "resident_migration"]
@@ -24,3 +28,15 @@ def test_quantiles_lie_between_neighbours(spark):
     for width in (7.0, 1000.0):
         got = sorted(tuple(r) for r in grouped_quantiles(df, "k", "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, width).collect())
         assert got == [("a", 4, 17.5, 25.0, 32.5), ("b", 2, 5.0, 5.0, 5.0)]
+
+
+def test_households_without_income(spark, sf0001, tmp_path):
+    for name in ("lease", "unit_snapshot", "property_asset", "entity_relation"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    entity, none = read_table(spark, sf0001, "leasing_entity"), F.lit(0).cast("decimal(18,2)")
+    without = F.pmod("leasingentityid", F.lit(3)) == 0
+    amounts = {c: F.when(without, none).otherwise(F.col(c)) for c in ("income", "employmentadditionalincome")}
+    entity.withColumns(amounts).coalesce(1).write.parquet(str(tmp_path / "written"))
+    (part,) = (tmp_path / "written").glob("*.parquet")
+    os.symlink(part, tmp_path / "leasing_entity.parquet")
+    assert oracle.assert_matches(rent_roll.income_distribution(spark, str(tmp_path)), rent_roll.INCOME_DISTRIBUTION_SQL, str(tmp_path)) > 0
