@@ -95,6 +95,17 @@ def test_similar_documents_equals_brute_force(spark, small_corpus, block_docs):
     assert {q: v for q, v in expected.items() if v} == dict(got)
 
 
+def test_vectors_are_sent_to_few_blocks():
+    assert [T.block_count(n, 2000) for n in (0, 2000, 10_000, 60_000, 600_000)] == [1, 1, 5, 8, 19]
+
+
+def test_similar_documents_in_tiles(spark, small_corpus):
+    """Blocks of several tiles, where later tiles only add what beats the best so far."""
+    whole, tiles = (sorted(map(tuple, T.similar_documents(small_corpus.tfidf, "film_id", 5, n).collect())) for n in (100_000, 11))
+    assert [r[:2] + r[3:] for r in whole] == [r[:2] + r[3:] for r in tiles]
+    assert [r[2] for r in whole] == pytest.approx([r[2] for r in tiles], abs=1e-11)
+
+
 def test_similar_documents_hand_case(spark):
     # doc 4 shares nothing; docs 1-3 share "x"; doc 3 also shares "y" with doc 1
     rows = [(1, "x", 1.0), (1, "y", 1.0), (2, "x", 1.0), (3, "x", 1.0), (3, "y", 1.0), (4, "z", 2.0)]
