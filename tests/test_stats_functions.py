@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tessa.operators import stats
 from tessa.operators.geo import coordinate_problem, state_from_address
 from tessa.operators.stats import bootstrap_indexes, equal_width_bins, summarize
 from tessa.plans.genres import title_year
@@ -10,6 +11,15 @@ def test_bootstrap_order_statistics_truncate():
     assert bootstrap_indexes(100, 0.68) == (15, 84)
 
 
+def test_bootstrap_of_few_values_needs_no_index(spark, monkeypatch):
+    df = spark.range(500).select((F.col("id") % 7).alias("v"))
+    monkeypatch.setattr(stats, "FEW_VALUES", 6)
+    joined = stats.bootstrap_interval(df, "v", seed=3).collect()
+    monkeypatch.setattr(stats, "FEW_VALUES", 7)
+    monkeypatch.setattr(stats, "dense_index", None)
+    assert stats.bootstrap_interval(df, "v", seed=3).collect() == joined
+
+
 def test_summary_median_interpolates(spark):
     df = spark.createDataFrame([(1,), (2,), (10,), (20,)], "x int")
     got = {r.stat: r.value for r in summarize(df, "x").collect()}
