@@ -9,7 +9,7 @@ Traversals are level-synchronous joins driven by a small driver loop; each round
 checkpointed into the session's shared checkpoint folder so lineage stays short and a
 lost executor recomputes at most one round.
 
-References: min-label propagation with pointer jumping for components; Brandes (2001)
+References: contraction to the smallest neighbour for components; Brandes (2001)
 for betweenness; Brandes and Pich (2007) for source sampling.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessa.operators import path_search
-from tessa.session import materialize
+from tessa.session import materialize, release
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -76,32 +76,44 @@ def degrees(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataF
             .select(*by, "node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Component of each node, labelled by its smallest reachable node id: ``(*by, node, component)``.
+def component_ids(links: DataFrame) -> DataFrame:
+    """``(v, c)`` for long ids with links ``(a, b)``, ``a < b``: the smallest id that ``v`` can reach.
 
-    Works on dense long ids. Each round takes the smallest label among a node and its
-    neighbours, then jumps to the label of that label; labels never leave the component,
-    and the loop stops when no label changes (usually a few rounds, as jumps shortcut
-    long chains).
+    Each round hangs every id under its smallest smaller neighbour's own smallest one, and replaces the links' ends by
+    what they hang under. Links inside a component fall away, so the table shrinks from round to round and all
+    rounds together cost little more than the first. An id that is the smallest of its component may be missing.
     """
+    links, rounds = _keep(links.distinct()), []
+    while not links.isEmpty():
+        least = _keep(links.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("c")))
+        above = least.select(F.col("v").alias("c"), F.col("c").alias("_top"))
+        hung = _keep(least.join(above, "c", "left").select("v", F.coalesce("_top", "c").alias("c")))
+        ends = (links.join(hung.select(F.col("v").alias("b"), F.col("c").alias("_b")), "b")
+                .join(hung.select(F.col("v").alias("a"), F.col("c").alias("_a")), "a", "left")
+                .select(F.coalesce("_a", "a").alias("_a"), "_b").filter("_a != _b"))
+        following = _keep(ends.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct())
+        release(links)
+        release(least)
+        links = following
+        rounds.append(hung)
+    labels = rounds.pop() if rounds else links.select(F.col("b").alias("v"), F.col("a").alias("c"))
+    while rounds:
+        later = labels.select(F.col("v").alias("c"), F.col("c").alias("_root"))
+        labels = _keep(rounds.pop().join(later, "c", "left").select("v", F.coalesce("_root", "c").alias("c")).unionAll(labels).distinct())
+    return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Component of each node, labelled by its smallest reachable node id: ``(*by, node, component)``."""
     by = list(by)
     index = node_index(nodes, by)
-    adj = id_adjacency(edges, index, by)
-    labels = _keep(index.select(F.col("_id").alias("v"), F.col("_id").alias("c")))
-    while True:
-        nb = (adj.join(labels.withColumnRenamed("v", "dst"), ["dst"])
-              .groupBy(F.col("src").alias("v")).agg(F.min("c").alias("_m")))
-        step = (labels.join(nb, ["v"], "left")
-                .select("v", F.least("c", F.coalesce("_m", "c")).alias("c"), F.col("c").alias("_old")))
-        target = step.select(F.col("v").alias("c"), F.col("c").alias("_j"))
-        jumped = _keep(step.join(target, ["c"], "left")
-                       .select("v", F.least("c", F.coalesce("_j", "c")).alias("c"), "_old"))
-        changed = jumped.filter(F.col("c") != F.col("_old")).limit(1).count()
-        labels = jumped.select("v", "c")
-        if changed == 0:
-            names = index.select(F.col("_id").alias("c"), F.col("node").alias("component"))
-            return (labels.join(index.withColumnRenamed("_id", "v"), ["v"]).join(names, ["c"])
-                    .select(*by, "node", "component"))
+    ia = index.select(*by, F.col("node").alias("a"), F.col("_id").alias("_ia"))
+    ib = index.select(*by, F.col("node").alias("b"), F.col("_id").alias("_ib"))
+    labels = component_ids(edges.filter(F.col("a") != F.col("b")).join(ia, [*by, "a"]).join(ib, [*by, "b"])
+                           .select(F.least("_ia", "_ib").alias("a"), F.greatest("_ia", "_ib").alias("b")))
+    names = index.select(F.col("_id").alias("c"), F.col("node").alias("component"))
+    return (index.join(labels.withColumnRenamed("v", "_id"), ["_id"], "left").withColumn("c", F.coalesce("c", "_id"))
+            .join(names, ["c"]).select(*by, "node", "component"))
 
 
 def component_sizes(components: DataFrame, by: Sequence[str] = ()) -> DataFrame:

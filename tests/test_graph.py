@@ -148,6 +148,22 @@ def test_robustness_hand_case(spark):
     assert rows[1].removed == 1 and math.isclose(rows[1].core, 1 / 30)
 
 
+def test_components_of_a_chain_write_few_rows_per_link(spark, monkeypatch):
+    order = [str(i) for i in range(2000)]
+    random.Random(4).shuffle(order)
+    nodes, edges = make(spark, list(zip(order, order[1:])))
+    written, keep = [], G._keep
+
+    def counted(df):
+        kept = keep(df)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(G, "_keep", counted)
+    assert {r.component for r in G.connected_components(nodes, edges).collect()} == {"0"}
+    assert sum(written) < 8 * len(order)
+
+
 def test_random_removal_monotone(spark):
     rng = random.Random(5)
     pairs = [(str(rng.randrange(60)), str(rng.randrange(60))) for _ in range(150)]
