@@ -355,22 +355,24 @@ def removal_core(nodes: DataFrame, edges: DataFrame, removal: DataFrame, steps:
 
     A node removed at step s belongs to the graphs of steps 0..s (it is recorded before
     its removal); unremoved nodes belong to all. All step graphs go through one batched
-    components job keyed by step.
+    components job, in which a node has an id of its own for each step. Nodes without
+    edges are never copied: they only matter where a step has no edge left.
     """
-    n = nodes.count()
     last = F.lit(steps - 1)
-    node_steps = (nodes.join(removal, ["node"], "left")
-                  .select("node", F.least(F.coalesce("step", last), last).alias("_upto")))
-    step_nodes = node_steps.select(F.explode(F.sequence(F.lit(0), "_upto")).alias("step"), "node")
-    end_a = node_steps.withColumnRenamed("node", "a").withColumnRenamed("_upto", "_ua")
-    end_b = node_steps.withColumnRenamed("node", "b").withColumnRenamed("_upto", "_ub")
-    step_edges = (edges.join(end_a, ["a"]).join(end_b, ["b"])
-                  .select(F.explode(F.sequence(F.lit(0), F.least("_ua", "_ub"))).alias("step"), "a", "b"))
-    comps = connected_components(step_nodes, step_edges, by=["step"])
-    largest = component_sizes(comps, ["step"]).groupBy("step").agg(F.max("size").alias("_big"))
+    upto = _keep(node_index(nodes).join(removal, ["node"], "left")
+                 .select("node", "_id", F.least(F.coalesce("step", last), last).alias("_upto")))
+    n, end = upto.agg(F.count("*"), F.max("_upto")).first()
+    ia, ib = (upto.select(F.col("node").alias(c), F.col("_id").alias(f"_i{c}"), F.col("_upto").alias(f"_u{c}")) for c in "ab")
+    links = (edges.filter(F.col("a") != F.col("b")).join(ia, ["a"]).join(ib, ["b"])
+             .select(F.least("_ia", "_ib").alias("a"), F.greatest("_ia", "_ib").alias("b"),
+                     F.explode(F.sequence(F.lit(0), F.least("_ua", "_ub"))).alias("step")))
+    labels = component_ids(links.select(*((F.col(c) * steps + F.col("step")).alias(c) for c in "ab")))
+    others = labels.filter("v != c").groupBy("c").agg(F.count("*").alias("_n"))
+    largest = others.groupBy((F.col("c") % steps).alias("step")).agg((F.max("_n") + 1).alias("_big"))
     grid = nodes.sparkSession.range(steps).select(F.col("id").cast("int").alias("step"))
+    alone = F.when(F.col("step") <= F.lit(-1 if end is None else end), 1).otherwise(0)
     return (grid.join(largest, ["step"], "left")
-            .select("step", (F.coalesce("_big", F.lit(0)) / F.lit(float(n) if n else 1.0)).alias("core")))
+            .select("step", (F.coalesce("_big", alone) / F.lit(float(n) if n else 1.0)).alias("core")))
 
 
 def top_by_degree(deg: DataFrame, r: int, tie_rows: int = 1_000_000) -> DataFrame:

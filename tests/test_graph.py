@@ -164,6 +164,21 @@ def test_components_of_a_chain_write_few_rows_per_link(spark, monkeypatch):
     assert sum(written) < 8 * len(order)
 
 
+def test_removal_core_equals_brute_force(spark):
+    rng = random.Random(6)
+    pairs = [(str(rng.randrange(40)), str(rng.randrange(40))) for _ in range(60)] + [("50", "50")]
+    nodes, edges = make(spark, pairs)
+    removal = G.random_removal(nodes, 8, seed=2)
+    step_of = {r.node: r.step for r in removal.collect()}
+    names = [r.node for r in nodes.collect()]
+    expected = []
+    for step in range(8):
+        left = {v for v in names if step_of.get(v, 8) >= step}
+        dist, _, _ = brute_force([(a, b) for a, b in pairs if a in left and b in left] + [(v, v) for v in left])
+        expected.append(max(len(d) for d in dist.values()) / len(names))
+    assert [r.core for r in G.removal_core(nodes, edges, removal, 8).orderBy("step").collect()] == pytest.approx(expected)
+
+
 def test_random_removal_monotone(spark):
     rng = random.Random(5)
     pairs = [(str(rng.randrange(60)), str(rng.randrange(60))) for _ in range(150)]
