@@ -1,5 +1,6 @@
 import itertools
 import math
+import os
 import random
 from collections import deque
 
@@ -107,6 +108,20 @@ def test_betweenness_matches_brute_force(spark, monkeypatch, part, edges):
     assert all(math.isclose(egot[k], ebtw[k], abs_tol=1e-12) for k in ebtw)
 
 
+def test_search_levels_are_deleted_once_summed(spark, monkeypatch):
+    tables, keep = [], path_search.materialize
+
+    def noted(df):
+        tables.append(keep(df))
+        return tables[-1]
+
+    monkeypatch.setattr(path_search, "materialize", noted)
+    nodes, edges = make(spark, PATH)
+    assert G.edge_betweenness(nodes, edges).count() == 3
+    levels = [t for t in tables if "cells" in t.columns]
+    assert levels and not any(os.path.exists(f.removeprefix("file:")) for t in levels for f in t.inputFiles())
+
+
 def test_sampled_communities_with_all_nodes_equal_the_exact_ones(spark):
     nodes, edges = make(spark, TRIANGLES + [("x", "y"), ("y", "y")])
     exact = {tuple(r) for r in G.divisive_partitions(nodes, edges, 3)[3].select("node", "component").collect()}
