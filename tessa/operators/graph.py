@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessa.operators import path_search
@@ -186,7 +186,6 @@ def sample_sources(nodes: DataFrame, k: int, seed: int, by: Sequence[str] = ())
     """``k`` nodes drawn uniformly without replacement (all when fewer): smallest seeded hash."""
     ranked = nodes.withColumn("_h", F.xxhash64(F.lit(seed), F.col("node")))
     if by:
-        from pyspark.sql import Window
         w = Window.partitionBy(*by).orderBy("_h", "node")
         return (ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
                 .select(*by, F.col("node").alias("s")))
@@ -438,6 +437,29 @@ def random_removal(nodes: DataFrame, steps: int = 25, seed: int = 0) -> DataFram
     return ranked.select("node", (F.col("_rank") / r).cast("int").alias("step")).filter(F.col("step") < steps)
 
 
+#: Rows of a baseline graph that one task should hold at most, and draws that are ordered together.
+TASK_ROWS, BAND = 2_000_000, 10_000
+
+
+def _spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` by ``keys`` over more tasks than the session's setting, if ``rows`` are too many for those."""
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
+def _first_draws(drawn: DataFrame, m: int) -> DataFrame:
+    """The ``m`` rows of smallest ``_first`` per graph. Bands of draws are counted, and only the band that holds the last place is ordered."""
+    drawn = drawn.withColumn("_band", F.floor(F.col("_first") / BAND))
+    earlier = Window.partitionBy("graph_id").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (drawn.groupBy("graph_id", "_band").agg(F.count("*").alias("_size"))
+             .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).filter(F.col("_before") < m))
+    placed = drawn.join(F.broadcast(bands), ["graph_id", "_band"])
+    whole = F.col("_before") + F.col("_size") <= m
+    place = F.row_number().over(Window.partitionBy("graph_id", "_band").orderBy("_first"))
+    last = placed.filter(~whole).withColumn("_place", place).filter(F.col("_before") + F.col("_place") <= m)
+    return placed.filter(whole).select(*(pair := ["graph_id", "_lo", "_hi"])).unionAll(last.select(*pair))
+
+
 def uniform_baseline(nodes: DataFrame, m: int, replicates: int = 10, seed: int = 0,
                      oversample: float = 1.2) -> DataFrame:
     """``replicates`` graphs of exactly m distinct random pairs of the given nodes: ``(graph_id, a, b)``.
@@ -462,17 +484,19 @@ def uniform_baseline(nodes: DataFrame, m: int, replicates: int = 10, seed: int =
             h1 = F.pmod(F.xxhash64(F.lit(seed), F.col("_g"), F.col("_j"), F.lit(1)), F.lit(n))
             h2 = F.pmod(F.xxhash64(F.lit(seed), F.col("_g"), F.col("_j"), F.lit(2)), F.lit(n))
             cand = (cand.select("_g", "_j", h1.alias("_x"), h2.alias("_y")).filter(F.col("_x") != F.col("_y"))
-                    .groupBy((F.col("_g") + 1).alias("graph_id"), F.least("_x", "_y").alias("_lo"),
-                             F.greatest("_x", "_y").alias("_hi")).agg(F.min("_j").alias("_first")))
-            cand = _keep(cand)
+                    .select((F.col("_g") + 1).alias("graph_id"), F.least("_x", "_y").alias("_lo"), F.greatest("_x", "_y").alias("_hi"), "_j"))
+            pair = ["graph_id", "_lo", "_hi"]
+            cand = _keep(_spread(cand, replicates * draws, *pair).groupBy(*pair).agg(F.min("_j").alias("_first")))
             short = cand.groupBy("graph_id").count().filter(F.col("count") < m).limit(1).count()
             if short == 0:
                 break
             draws *= 2
-        pairs = dense_index(cand, ["graph_id"], ["_first"], "_rank").filter(F.col("_rank") < m)
+        pairs = _first_draws(cand, m)
     lo = idx.select(F.col("_i").alias("_lo"), F.col("node").alias("a"))
     hi = idx.select(F.col("_i").alias("_hi"), F.col("node").alias("b"))
-    return pairs.join(lo, ["_lo"]).join(hi, ["_hi"]).select(F.col("graph_id").cast("int"), "a", "b")
+    rows = replicates * min(m, all_pairs)
+    named = _spread(_spread(pairs, rows, "_lo").join(lo, ["_lo"]), rows, "_hi").join(hi, ["_hi"])
+    return named.select(F.col("graph_id").cast("int"), "a", "b")
 
 
 def preferential_baseline(n: int, spark, replicates: int = 10, seed: int = 0) -> DataFrame:

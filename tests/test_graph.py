@@ -213,6 +213,16 @@ def test_uniform_baseline_counts(spark):
     assert base.distinct().count() == 3 * m
 
 
+def test_large_uniform_baseline_is_spread_over_more_tasks(spark, monkeypatch):
+    nodes = spark.range(60).select(F.col("id").cast("string").alias("node"))
+    usual = {tuple(r) for r in G.uniform_baseline(nodes, 100, replicates=2, seed=5).collect()}
+    monkeypatch.setattr(G, "TASK_ROWS", 5)
+    monkeypatch.setattr(G, "BAND", 7)
+    spread = G.uniform_baseline(nodes, 100, replicates=2, seed=5).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.graph_id, r.a, r.b) for r in spread} == usual and len(spread) == len(usual) == 200
+    assert len({r.task for r in spread}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_preferential_baseline_is_tree(spark):
     base = G.preferential_baseline(50, spark, replicates=2, seed=9)
     assert base.count() == 98
