@@ -9,13 +9,13 @@ then a multilayer perceptron), trained on an exact stratified 80% of labelled ro
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessa.operators import classify as C
+from tessa.operators.perceptron import fit_perceptron
 from tessa.operators.tables import keep_first
 from tessa.operators.text import tokenize
 from tessa.session import materialize, table_dir
@@ -88,11 +88,9 @@ def fit_industry_model(train: DataFrame, label: str, hidden: tuple[int, ...] = (
     indexer = StringIndexer(inputCol=label, outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
     vectorizer = HashingTF(inputCol="lemmas", outputCol="features", numFeatures=width)
     layers = [width, *hidden, len(indexer.labels)]
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label_idx", layers=layers,
-                                         seed=seed, maxIter=max_iter, blockSize=256)
+    mlp = fit_perceptron(vectorizer.transform(indexer.transform(train)), "features", "label_idx", layers, seed, max_iter)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    model = Pipeline(stages=[indexer, vectorizer, mlp, decode]).fit(train)
-    return model
+    return PipelineModel(stages=[indexer, vectorizer, mlp, decode])
 
 
 # ---- registered reports -------------------------------------------------------------
