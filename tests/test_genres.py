@@ -10,6 +10,7 @@ from tessa.functions.porter import stem
 from tessa.operators import classify as C
 from tessa.operators import text as T
 from tessa.plans import genres
+from tessa.session import materialize
 
 SQL_JOBS = ["synopsis_labels", "genre_capped_sample", "genre_min_size_classes", "genre_class_counts",
             "corpus_profile", "title_year_histogram"]
@@ -189,3 +190,17 @@ def test_recommendations_come_from_training_part(spark, sf0001):
     assert {r.query_id for r in rows} == test_ids
     assert all(r.neighbour_id in train_ids for r in rows if r.neighbour_id is not None)
     assert all(r.rank is None or 1 <= r.rank <= 5 for r in rows)
+
+
+def test_words_of_new_texts_are_counted_once(spark, small_corpus):
+    c, read = small_corpus, spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    queries = materialize(c.docs.select((-F.col("film_id")).alias("query_id"), F.col("description").alias("text")))
+    seen = queries.withColumn("text", F.udf(counted, "string").asNondeterministic()("text"))
+    prototypes = materialize(C.rocchio_fit(c.tfidf, c.docs, "film_id", "label"))
+    assert genres.classify_and_recommend(c, prototypes, seen, c.tfidf.select("film_id", "term", "weight")).count() > 0
+    assert 0 < read.value <= 2 * queries.count()  # for the words, and once more for the ids
